@@ -50,12 +50,17 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def divisor(pop: Column | str, crush_at: float, top_code_at: float) -> Column:
+def _threshold(t: Column | float) -> Column:
+    return t.cast("double") if isinstance(t, Column) else F.lit(float(t))
+
+
+def divisor(pop: Column | str, crush_at: Column | float, top_code_at: Column | float) -> Column:
     """Population as the wealth divisor: crushed first, then top-coded."""
-    return top_code(crush(pop, F.lit(float(crush_at))), F.lit(float(top_code_at)))
+    return top_code(crush(pop, _threshold(crush_at)), _threshold(top_code_at))
 
 
-def wealth(light: Column | str, pop: Column | str, crush_at: float, top_code_at: float) -> Column:
+def wealth(light: Column | str, pop: Column | str, crush_at: Column | float,
+           top_code_at: Column | float) -> Column:
     """Wealth per person (light + 1) / divisor, as FLOAT; NULL when an input is
     missing or the divisor is 0 (a crushed cell)."""
     light = _col(light)

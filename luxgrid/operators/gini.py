@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from luxgrid.functions.cellmath import is_finite
 from luxgrid.functions.orderkey import order_bucket
-from luxgrid.operators.ranking import prefix_weighted_sums
+from luxgrid.operators.ranking import prefix_before, prefix_weighted_sums
 
 APPROX_RESOLUTION = 256  # bucket width 2**(1/256)-1 = 0.27%: bounds the Gini error
 
@@ -43,11 +43,11 @@ def usable(cells: DataFrame, value: str, weight: str | None, min_weight: float |
 
 def _finish(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     num = F.lit(2.0) * F.col("cross") + F.col("q")
-    ratio = F.try_divide(num, F.col("W") * F.col("total_weight"))
-    gini = (F.when((F.col("n_cells") > 0) & (F.col("W") != 0) & is_finite(ratio), ratio - F.lit(1.0))
+    ratio = F.try_divide(num, F.col("sum_mw") * F.col("total_weight"))
+    gini = (F.when((F.col("n_cells") > 0) & (F.col("sum_mw") != 0) & is_finite(ratio), ratio - F.lit(1.0))
             .otherwise(F.lit(0.0)))
     return stats.select(*keys, gini.alias("gini"), F.col("n_cells").cast("bigint").alias("n_cells"),
-                        F.col("total_weight").alias("population"), F.col("W").alias("weighted"))
+                        F.col("total_weight").alias("population"), F.col("sum_mw").alias("weighted"))
 
 
 def gini(cells: DataFrame, keys: Sequence[str], value: str, weight: str | None = None,
@@ -69,7 +69,7 @@ def gini(cells: DataFrame, keys: Sequence[str], value: str, weight: str | None =
         (F.col("_m") * F.col("_m") * F.col("_w")).alias("_q"),
     )
     stats = prefix_weighted_sums(rows, keys, ["_b", "_w"], "_m", {"cross": "_mw"},
-                                 {"W": "_mw", "q": "_q", "n_cells": "_n"})
+                                 {"sum_mw": "_mw", "q": "_q", "n_cells": "_n"})
     return _finish(stats, keys)
 
 
@@ -96,12 +96,12 @@ def approx_gini(cells: DataFrame, keys: Sequence[str], value: str, weight: str |
                            (F.col("_mw") * (F.lit(2.0) * before + F.col("_m"))).alias("_num"))
     stats = terms.groupBy(*keys).agg(
         F.sum("_num").alias("_num"), F.sum("_m").alias("total_weight"),
-        F.sum("_mw").alias("W"), F.sum("_n").alias("n_cells"))
-    ratio = F.try_divide(F.col("_num"), F.col("W") * F.col("total_weight"))
-    g = (F.when((F.col("n_cells") > 0) & (F.col("W") != 0) & is_finite(ratio), ratio - F.lit(1.0))
+        F.sum("_mw").alias("sum_mw"), F.sum("_n").alias("n_cells"))
+    ratio = F.try_divide(F.col("_num"), F.col("sum_mw") * F.col("total_weight"))
+    g = (F.when((F.col("n_cells") > 0) & (F.col("sum_mw") != 0) & is_finite(ratio), ratio - F.lit(1.0))
          .otherwise(F.lit(0.0)))
     return stats.select(*keys, g.alias("gini"), F.col("n_cells").cast("bigint").alias("n_cells"),
-                        F.col("total_weight").alias("population"), F.col("W").alias("weighted"))
+                        F.col("total_weight").alias("population"), F.col("sum_mw").alias("weighted"))
 
 
 def fill_groups(groups: DataFrame, stats: DataFrame, keys: Sequence[str],
@@ -119,3 +119,53 @@ def fill_groups(groups: DataFrame, stats: DataFrame, keys: Sequence[str],
             d = default if isinstance(default, Column) else F.lit(default)
             out.append(F.coalesce(F.col(name), d.cast(stats.schema[name].dataType)).alias(name))
     return joined.select(*out)
+
+
+def weight_ties(cells: DataFrame, keys: Sequence[str], value: str, weight: str | None,
+                min_weight: float | None = 1.0) -> DataFrame:
+    """Usable cells summed per (group, value): keys, _b, _w, _m, _mw, _n."""
+    keys = list(keys)
+    cells = usable(cells, value, weight, min_weight if weight is not None else None)
+    m = F.col(weight).cast("double") if weight is not None else F.lit(1.0)
+    ties = (cells.groupBy(*keys, F.col(value).cast("double").alias("_w"))
+            .agg(F.sum(m).alias("_m"), F.count(F.lit(1)).alias("_n")))
+    return ties.select(*keys, order_bucket(F.col("_w")).alias("_b"), "_w", "_m", "_n",
+                       (F.col("_m") * F.col("_w")).alias("_mw"))
+
+
+def lorenz_points(cells: DataFrame, keys: Sequence[str], value: str, weight: str,
+                  min_weight: float | None = 1.0) -> DataFrame:
+    """Lorenz curve per group: one point per distinct value with the cumulative
+    weight share and weighted-value share of cells at or below it."""
+    keys = list(keys)
+    ties = weight_ties(cells, keys, value, weight, min_weight)
+    ranked = prefix_before(ties, keys, ["_b", "_w"], {"_cm": "_m", "_cmw": "_mw"})
+    totals = ties.groupBy(*keys).agg(F.sum("_m").alias("_tot_m"), F.sum("_mw").alias("_tot_mw"))
+    joined = ranked.join(totals, keys, "inner")
+    pop_share = F.try_divide(F.col("_cm") + F.col("_m"), F.col("_tot_m"))
+    wealth_share = F.when(F.col("_tot_mw") == 0, F.lit(0.0)).otherwise(
+        F.try_divide(F.col("_cmw") + F.col("_mw"), F.col("_tot_mw")))
+    return joined.select(*keys, F.col("_w").alias(value), pop_share.alias("pop_share"),
+                         wealth_share.alias("wealth_share"))
+
+
+def weighted_quantiles(cells: DataFrame, keys: Sequence[str], value: str, weight: str,
+                       parts: int = 10, min_weight: float | None = 1.0) -> DataFrame:
+    """Weighted quantiles q/parts (q = 1..parts-1) per group, exact.
+
+    For each q the smallest value whose cumulative weight reaches q/parts of the
+    group's weight: the weight strictly below it is under q/parts and the weight
+    strictly above it is at most (parts-q)/parts.
+    """
+    keys = list(keys)
+    ties = weight_ties(cells, keys, value, weight, min_weight)
+    ranked = prefix_before(ties, keys, ["_b", "_w"], {"_cm": "_m"})
+    totals = ties.groupBy(*keys).agg(F.sum("_m").alias("_tot_m"))
+    joined = ranked.join(totals, keys, "inner").where(F.col("_tot_m") > 0)
+    lo = F.floor(F.col("_cm") * F.lit(float(parts)) / F.col("_tot_m")) + F.lit(1)
+    hi = F.floor((F.col("_cm") + F.col("_m")) * F.lit(float(parts)) / F.col("_tot_m") + F.lit(1e-12))
+    lo_c = F.greatest(lo, F.lit(1))
+    hi_c = F.least(hi, F.lit(parts - 1))
+    spans = joined.where(lo_c <= hi_c).select(
+        *keys, "_w", F.explode(F.sequence(lo_c.cast("int"), hi_c.cast("int"))).alias("q"))
+    return spans.groupBy(*keys, "q").agg(F.min("_w").alias(value))

@@ -78,9 +78,10 @@ def prefix_weighted_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[s
     )
 
 
-def prefix_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str,
-                  out: str = "before") -> DataFrame:
-    """Per row: the sum of ``weight`` over the rows of its group strictly before it.
+def prefix_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  weights: Mapping[str, str]) -> DataFrame:
+    """Per row: for every ``out: weight`` pair, the sum of the weight over the
+    rows of its group strictly before it.
 
     Same level decomposition as :func:`prefix_weighted_sums`, but the per-level
     offsets are joined back onto the rows (one join per coarser level on that
@@ -90,17 +91,20 @@ def prefix_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], we
     finest = keys + order[:-1]
     window = (Window.partitionBy(*finest).orderBy(order[-1])
               .rowsBetween(Window.unboundedPreceding, -1))
-    result = rows.withColumn(out, F.coalesce(F.sum(weight).over(window), F.lit(0)))
+    result = rows.select("*", *[F.coalesce(F.sum(w).over(window), F.lit(0)).alias(out)
+                                for out, w in weights.items()])
     for depth in range(len(order) - 1):
         part = keys + order[:depth]
         level_key = part + [order[depth]]
-        level = rows.groupBy(*level_key).agg(F.sum(weight).alias("_t"))
+        level = rows.groupBy(*level_key).agg(*[F.sum(w).alias(f"_t_{out}") for out, w in weights.items()])
         level_window = (Window.partitionBy(*part).orderBy(order[depth])
                         .rowsBetween(Window.unboundedPreceding, -1))
-        level = level.select(*level_key,
-                             F.coalesce(F.sum("_t").over(level_window), F.lit(0)).alias("_off"))
-        result = (result.join(level, level_key, "inner")
-                  .withColumn(out, F.col(out) + F.col("_off")).drop("_off"))
+        level = level.select(*level_key, *[
+            F.coalesce(F.sum(f"_t_{out}").over(level_window), F.lit(0)).alias(f"_off_{out}")
+            for out in weights])
+        result = result.join(level, level_key, "inner")
+        for out in weights:
+            result = result.withColumn(out, F.col(out) + F.col(f"_off_{out}")).drop(f"_off_{out}")
     return result
 
 

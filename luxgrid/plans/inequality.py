@@ -40,3 +40,213 @@ def gini_by_zone_job(spark: SparkSession, base: str, out: str | None = None, yea
     check_zone_tiling(spark, base, [("light", "light", year), ("pop", "pop", year)])
     result = gini_by_zone(spark, base, year, crush_at, top_code_at).select("code", "gini")
     return csv_result(spark, result, out, "gini_by_zone")
+
+
+def gini_overall(spark: SparkSession, base: str, year: int = YEAR, crush_at: float = DEFAULT_CRUSH,
+                 top_code_at: float = DEFAULT_TOP_CODE) -> DataFrame:
+    """One population-weighted Gini over all zoned cells of the area."""
+    cells = zoned_wealth_cells(spark, base, year, crush_at=crush_at, top_code_at=top_code_at)
+    stats = gini(cells, [], "wealth", "pop")
+    return stats.select("gini", F.coalesce("n_cells", F.lit(0)).cast("bigint").alias("n_cells"),
+                        F.coalesce("population", F.lit(0.0)).alias("population"))
+
+
+YEARS = [2012, 2013]
+
+
+def _yearly_zoned_cells(spark: SparkSession, base: str, crush_at: float, top_code_at: float) -> DataFrame:
+    from luxgrid.operators.grid import TILE_KEY, explode_cells
+    from luxgrid.operators.wealth import add_wealth, yearly_layer_tiles
+    from luxgrid.operators.zones import is_zone, zone_tiles
+
+    tiles = yearly_layer_tiles(spark, base, YEARS)
+    zones = zone_tiles(read_table(spark, base, "zone_cells"))
+    cells = explode_cells(tiles.join(zones, TILE_KEY, "inner"), ["code", "light", "pop"],
+                          ["year", *TILE_KEY])
+    return add_wealth(cells, crush_at, top_code_at).where(is_zone(F.col("code")))
+
+
+def gini_by_zone_year(spark: SparkSession, base: str, crush_at: float = DEFAULT_CRUSH,
+                      top_code_at: float = DEFAULT_TOP_CODE) -> DataFrame:
+    """Gini per (zone, year), each year with its own light and population."""
+    cells = _yearly_zoned_cells(spark, base, crush_at, top_code_at)
+    stats = gini(cells, ["code", "year"], "wealth", "pop").select("code", "year", "gini", "n_cells")
+    groups = (zone_codes(read_table(spark, base, "zone_cells"))
+              .select("code", F.explode(F.array(*[F.lit(y) for y in YEARS])).alias("year")))
+    return fill_groups(groups, stats, ["code", "year"], {"gini": 0.0, "n_cells": 0})
+
+
+def gini_change_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Change of each zone's Gini from 2012 to 2013."""
+    by_year = gini_by_zone_year(spark, base)
+    wide = by_year.groupBy("code").agg(
+        F.max(F.when(F.col("year") == 2012, F.col("gini"))).alias("gini_2012"),
+        F.max(F.when(F.col("year") == 2013, F.col("gini"))).alias("gini_2013"))
+    return wide.select("code", "gini_2012", "gini_2013",
+                       (F.col("gini_2013") - F.col("gini_2012")).alias("change"))
+
+
+def gini_unweighted_light_by_zone(spark: SparkSession, base: str, year: int = YEAR) -> DataFrame:
+    """Unweighted Gini of night-light per zone: every cell with light counts once."""
+    from luxgrid.operators.grid import TILE_KEY, explode_cells
+    from luxgrid.operators.zones import is_zone, zone_tiles
+    from luxgrid.sources.deliveries import valid_layer_tiles
+    from luxgrid.sources.tables import read_deliveries
+
+    light = valid_layer_tiles(read_deliveries(spark, base, "light"), "light", year)
+    zone_cells = read_table(spark, base, "zone_cells")
+    cells = explode_cells(zone_tiles(zone_cells).join(light, TILE_KEY), ["code", "light"])
+    stats = gini(cells.where(is_zone(F.col("code"))), ["code"], "light", None).select("code", "gini")
+    return fill_groups(zone_codes(zone_cells), stats, ["code"], {"gini": 0.0})
+
+
+def gini_unweighted_wealth_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Unweighted Gini of wealth per zone: every cell with wealth counts once."""
+    cells = zoned_wealth_cells(spark, base)
+    stats = gini(cells, ["code"], "wealth", None).select("code", "gini")
+    return fill_groups(zone_codes(read_table(spark, base, "zone_cells")), stats, ["code"], {"gini": 0.0})
+
+
+def gini_by_tile(spark: SparkSession, base: str, year: int = YEAR) -> DataFrame:
+    """Local inequality map: population-weighted Gini within each tile."""
+    from luxgrid.operators.grid import TILE_KEY
+    from luxgrid.operators.wealth import layer_tiles, wealth_cells
+
+    tiles = layer_tiles(spark, base, year)
+    stats = gini(wealth_cells(tiles), TILE_KEY, "wealth", "pop")
+    return fill_groups(tiles.select(*TILE_KEY), stats.select(*TILE_KEY, "gini", "n_cells", "population"),
+                       TILE_KEY, {"gini": 0.0, "n_cells": 0, "population": 0.0}) \
+        .select(*TILE_KEY, "gini", F.col("n_cells").cast("int").alias("n_cells"), "population")
+
+
+SENSITIVITY_SETTINGS = [(1, 252), (3, 252), (4, 400), (50, 400)]
+
+
+def gini_crush_sensitivity(spark: SparkSession, base: str,
+                           settings: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Gini per zone under several (crush, top_code) settings, in one scan.
+
+    Each cell is repeated once per setting (a small fixed list) before the
+    wealth expression, so all settings share the tile reads and the shuffle.
+    """
+    from luxgrid.functions.cellmath import wealth
+
+    settings = settings or SENSITIVITY_SETTINGS
+    cells = zoned_wealth_cells(spark, base).drop("wealth")
+    grid = F.array(*[F.struct(F.lit(c).alias("crush"), F.lit(t).alias("top_code")) for c, t in settings])
+    cells = cells.select("*", F.explode(grid).alias("_s")).select(
+        "code", "pop", F.col("_s.crush").alias("crush"), F.col("_s.top_code").alias("top_code"),
+        wealth(F.col("light"), F.col("pop"), F.col("_s.crush"), F.col("_s.top_code")).alias("wealth"))
+    stats = gini(cells, ["code", "crush", "top_code"], "wealth", "pop").select(
+        "code", "crush", "top_code", "gini", "n_cells")
+    groups = zone_codes(read_table(spark, base, "zone_cells")).select("code", F.explode(grid).alias("_s")) \
+        .select("code", F.col("_s.crush").alias("crush"), F.col("_s.top_code").alias("top_code"))
+    return fill_groups(groups, stats, ["code", "crush", "top_code"], {"gini": 0.0, "n_cells": 0})
+
+
+def lorenz_curve_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Lorenz curve points per zone: cumulative population vs wealth share."""
+    from luxgrid.operators.gini import lorenz_points
+
+    cells = zoned_wealth_cells(spark, base)
+    points = lorenz_points(cells, ["code"], "wealth", "pop")
+    return points.select("code", F.col("wealth").cast("float").alias("wealth"), "pop_share", "wealth_share")
+
+
+def mean_wealth_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Population-weighted mean wealth per zone with its totals."""
+    from luxgrid.operators.gini import usable
+
+    cells = usable(zoned_wealth_cells(spark, base), "wealth", "pop", 1.0)
+    stats = cells.groupBy("code").agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        F.sum(F.col("pop").cast("double")).alias("population"),
+        F.sum(F.col("pop").cast("double") * F.col("wealth").cast("double")).alias("weighted_wealth"))
+    filled = fill_groups(zone_codes(read_table(spark, base, "zone_cells")), stats, ["code"],
+                         {"n_cells": 0, "population": 0.0, "weighted_wealth": 0.0})
+    return filled.select("code", "n_cells", "population", "weighted_wealth",
+                         F.when(F.col("population") == 0, F.lit(None))
+                         .otherwise(F.try_divide("weighted_wealth", "population")).alias("mean_wealth"))
+
+
+def approx_gini_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate Gini per zone from wealth buckets (error at most 0.0027)."""
+    cells = zoned_wealth_cells(spark, base)
+    stats = approx_gini(cells, ["code"], "wealth", "pop").select("code", "gini", "n_cells")
+    return fill_groups(zone_codes(read_table(spark, base, "zone_cells")), stats, ["code"],
+                       {"gini": 0.0, "n_cells": 0})
+
+
+def wealth_quantiles_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Population-weighted wealth deciles per zone (exact weighted quantiles)."""
+    from luxgrid.operators.gini import weighted_quantiles
+
+    cells = zoned_wealth_cells(spark, base)
+    return weighted_quantiles(cells, ["code"], "wealth", "pop", 10).select(
+        "code", F.col("q").cast("int").alias("q"), F.col("wealth").cast("double").alias("wealth"))
+
+
+GINI_OVERALL_SQL = f"""WITH u AS (SELECT 1 AS k, * FROM ({ZONED_WEALTH_2013}) WHERE {sql.USABLE})
+SELECT coalesce(max(gini), 0.0) AS gini, coalesce(max(n_cells), 0) AS n_cells,
+       coalesce(max(population), 0.0) AS population FROM ({sql.gini_select('k')})"""
+
+YEARLY_ZONED_WEALTH = " UNION ALL ".join(
+    f"""SELECT {y} AS year, z.code, w.* FROM ({sql.ZONES}) z JOIN ({sql.wealth_layer(y)}) w
+        USING (tile_col, tile_row, px) WHERE z.code IS NOT NULL AND z.code <> 0""" for y in YEARS)
+
+GINI_BY_ZONE_YEAR_SQL = f"""WITH u AS (SELECT * FROM ({YEARLY_ZONED_WEALTH}) WHERE {sql.USABLE}),
+  g AS ({sql.gini_select('code, year')}),
+  grp AS (SELECT code, year FROM ({sql.ZONE_CODES}), (VALUES (2012), (2013)) v(year))
+SELECT grp.code, grp.year, coalesce(g.gini, 0.0) AS gini, coalesce(g.n_cells, 0) AS n_cells
+FROM grp LEFT JOIN g USING (code, year)"""
+
+GINI_CHANGE_BY_ZONE_SQL = f"""WITH y AS ({GINI_BY_ZONE_YEAR_SQL})
+SELECT code, max(gini) FILTER (WHERE year = 2012) AS gini_2012, max(gini) FILTER (WHERE year = 2013) AS gini_2013,
+       max(gini) FILTER (WHERE year = 2013) - max(gini) FILTER (WHERE year = 2012) AS change
+FROM y GROUP BY code"""
+
+GINI_UNWEIGHTED_LIGHT_BY_ZONE_SQL = f"""WITH u AS (
+    SELECT z.code, l.light, 1.0 AS one FROM ({sql.ZONES}) z JOIN ({sql.light_cells(2013)}) l
+    USING (tile_col, tile_row, px) WHERE z.code IS NOT NULL AND z.code <> 0 AND l.light IS NOT NULL),
+  g AS ({sql.gini_select('code', 'light', 'one')})
+SELECT c.code, coalesce(g.gini, 0.0) AS gini FROM ({sql.ZONE_CODES}) c LEFT JOIN g USING (code)"""
+
+GINI_UNWEIGHTED_WEALTH_BY_ZONE_SQL = f"""WITH u AS (
+    SELECT code, wealth, 1.0 AS one FROM ({ZONED_WEALTH_2013}) WHERE wealth IS NOT NULL),
+  g AS ({sql.gini_select('code', 'wealth', 'one')})
+SELECT c.code, coalesce(g.gini, 0.0) AS gini FROM ({sql.ZONE_CODES}) c LEFT JOIN g USING (code)"""
+
+GINI_BY_TILE_SQL = f"""WITH w AS ({sql.wealth_layer(2013)}),
+  u AS (SELECT * FROM w WHERE {sql.USABLE}),
+  g AS ({sql.gini_select('tile_col, tile_row')})
+SELECT t.tile_col, t.tile_row, coalesce(g.gini, 0.0) AS gini, CAST(coalesce(g.n_cells, 0) AS INTEGER) AS n_cells,
+       coalesce(g.population, 0.0) AS population
+FROM (SELECT DISTINCT tile_col, tile_row FROM w) t LEFT JOIN g USING (tile_col, tile_row)"""
+
+GINI_CRUSH_SENSITIVITY_SQL = "WITH " + ", ".join(
+    f"""s{i} AS (SELECT c.code, {c} AS crush, {t} AS top_code, coalesce(g.gini, 0.0) AS gini,
+                 coalesce(g.n_cells, 0) AS n_cells
+        FROM ({sql.ZONE_CODES}) c LEFT JOIN (
+          WITH u AS (SELECT * FROM (SELECT z.code, w.* FROM ({sql.ZONES}) z
+                     JOIN ({sql.wealth_layer(2013, c, t)}) w USING (tile_col, tile_row, px)
+                     WHERE z.code IS NOT NULL AND z.code <> 0) WHERE {sql.USABLE})
+          {sql.gini_select('code')}) g USING (code))"""
+    for i, (c, t) in enumerate(SENSITIVITY_SETTINGS)) + " " + " UNION ALL ".join(
+    f"SELECT * FROM s{i}" for i in range(len(SENSITIVITY_SETTINGS)))
+
+LORENZ_CURVE_BY_ZONE_SQL = f"""WITH u AS (SELECT code, CAST(wealth AS DOUBLE) AS w, CAST(pop AS DOUBLE) AS m
+                FROM ({ZONED_WEALTH_2013}) WHERE {sql.USABLE}),
+  t AS (SELECT code, w, sum(m) AS m, sum(m * w) AS mw FROM u GROUP BY code, w),
+  c AS (SELECT code, w, sum(m) OVER (PARTITION BY code ORDER BY w) AS cm,
+               sum(mw) OVER (PARTITION BY code ORDER BY w) AS cmw,
+               sum(m) OVER (PARTITION BY code) AS tm, sum(mw) OVER (PARTITION BY code) AS tmw FROM t)
+SELECT code, CAST(w AS FLOAT) AS wealth, cm / tm AS pop_share,
+       CASE WHEN tmw = 0 THEN 0.0 ELSE cmw / tmw END AS wealth_share FROM c"""
+
+MEAN_WEALTH_BY_ZONE_SQL = f"""WITH s AS (SELECT code, count(*) AS n_cells, sum(CAST(pop AS DOUBLE)) AS population,
+                  sum(CAST(pop AS DOUBLE) * CAST(wealth AS DOUBLE)) AS weighted_wealth
+           FROM ({ZONED_WEALTH_2013}) WHERE {sql.USABLE} GROUP BY code)
+SELECT c.code, coalesce(n_cells, 0) AS n_cells, coalesce(population, 0.0) AS population,
+       coalesce(weighted_wealth, 0.0) AS weighted_wealth,
+       CASE WHEN coalesce(population, 0.0) = 0 THEN NULL ELSE weighted_wealth / population END AS mean_wealth
+FROM ({sql.ZONE_CODES}) c LEFT JOIN s USING (code)"""
