@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -27,6 +28,8 @@ def duck_rows(base: str, query: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
@@ -46,8 +49,8 @@ def assert_same(spark_df, base: str, query: str, keys: list[str], rel: float = 1
     cols, want = duck_rows(base, query)
     got_rows = spark_df.select(*cols).collect()
     idx = [cols.index(k) for k in keys]
-    want_map = {tuple(r[i] for i in idx): r for r in want}
-    got_map = {tuple(r[i] for i in idx): tuple(r) for r in got_rows}
+    want_map = {tuple(_norm(r[i]) for i in idx): r for r in want}
+    got_map = {tuple(_norm(r[i]) for i in idx): tuple(r) for r in got_rows}
     assert len(want_map) == len(want), "reference keys repeat"
     assert len(got_map) == len(got_rows), "result keys repeat"
     missing = set(want_map) - set(got_map)
