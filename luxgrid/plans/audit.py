@@ -123,3 +123,42 @@ SELECT layer, year, count(*) AS n_rows, count(DISTINCT source_file) AS n_files,
        (SELECT count(*) FROM t WHERE t.layer = d.layer AND t.year = d.year AND ok >= 2) AS n_replaced,
        min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
 FROM d GROUP BY layer, year"""
+
+
+def layer_metadata(spark: SparkSession, base: str) -> DataFrame:
+    """Extent, cell bounds and cell count of each raster layer on its grid."""
+    from luxgrid.sources.stack import stack_cells
+    from luxgrid.sources.tables import read_grid, read_table
+
+    n = 16
+    d = read_all_deliveries(spark, base).where(is_complete())
+    tiles = d.groupBy("layer", *TILE_KEY).agg(F.max(F.size("cells")).alias("k"))
+    data = tiles.groupBy("layer").agg(
+        F.min(F.col("tile_col") * n).alias("col_min"),
+        F.max(F.col("tile_col") * n + F.least(F.col("k") - 1, F.lit(n - 1))).alias("col_max"),
+        F.min(F.col("tile_row") * n).alias("row_min"),
+        F.max(F.col("tile_row") * n + F.floor((F.col("k") - 1) / n)).alias("row_max"),
+        F.sum("k").alias("n_cells")).withColumn("grid_id", F.lit(1))
+    zc = read_table(spark, base, "zone_cells").select(*TILE_KEY, "px").distinct()
+    zone = zc.agg(
+        F.min(F.col("tile_col") * n + F.col("px") % n).alias("col_min"),
+        F.max(F.col("tile_col") * n + F.col("px") % n).alias("col_max"),
+        F.min(F.col("tile_row") * n + F.floor(F.col("px") / n)).alias("row_min"),
+        F.max(F.col("tile_row") * n + F.floor(F.col("px") / n)).alias("row_max"),
+        F.count(F.lit(1)).alias("n_cells")).select(F.lit("zone").alias("layer"), "*", F.lit(1).alias("grid_id"))
+    stack = stack_cells(spark, base).agg(
+        F.min("ccol").alias("col_min"), F.max("ccol").alias("col_max"),
+        F.min("crow").alias("row_min"), F.max("crow").alias("row_max"),
+        F.count(F.lit(1)).alias("n_cells")).select(F.lit("stack").alias("layer"), "*", F.lit(2).alias("grid_id"))
+    cols = ["layer", "grid_id", "col_min", "col_max", "row_min", "row_max", "n_cells"]
+    layers = data.select(*cols).unionByName(zone.select(*cols)).unionByName(stack.select(*cols))
+    grids = read_table(spark, base, "grids").select("grid_id", "x_origin", "y_origin", "cell_w", "cell_h")
+    out = layers.join(F.broadcast(grids), "grid_id", "inner")
+    return out.select(
+        "layer", F.col("grid_id").cast("int"), *[F.col(c).cast("int").alias(c) for c in
+                                                 ["col_min", "col_max", "row_min", "row_max"]],
+        (F.col("x_origin") + F.col("col_min") * F.col("cell_w")).alias("xmin"),
+        (F.col("x_origin") + (F.col("col_max") + 1) * F.col("cell_w")).alias("xmax"),
+        (F.col("y_origin") - (F.col("row_max") + 1) * F.col("cell_h")).alias("ymin"),
+        (F.col("y_origin") - F.col("row_min") * F.col("cell_h")).alias("ymax"),
+        F.col("n_cells").cast("bigint").alias("n_cells"))
