@@ -171,3 +171,30 @@ ZONE_POPULATION_TOTALS_SQL = f"""WITH z AS (SELECT * FROM ({sql.ZONES}) WHERE co
 SELECT code, year, count(*) AS n_cells, coalesce(sum(pop), 0.0) AS population, coalesce(sum(light), 0.0) AS light,
        count(*) FILTER (WHERE light > 0) AS n_lit, count(*) FILTER (WHERE pop IS NULL) AS n_missing_pop
 FROM c GROUP BY code, year"""
+
+
+def rotated_difference_sum(spark: SparkSession, base: str) -> DataFrame:
+    """Per zone: sum of (2012 light rotated left by one - 2013 light) in cell order."""
+    from luxgrid.operators.sequence import rotate_left_apply
+
+    tiles = valid_tiles_by_year(read_deliveries(spark, base, "light"), "light", YEARS)
+    wide = (tiles.groupBy(*TILE_KEY).agg(
+        F.max_by("light", F.when(F.col("year") == 2012, 1)).alias("x"),
+        F.max_by("light", F.when(F.col("year") == 2013, 1)).alias("y")))
+    zones = zone_tiles(read_table(spark, base, "zone_cells"))
+    cells = explode_cells(zones.join(wide.where(F.col("x").isNotNull() & F.col("y").isNotNull()), TILE_KEY),
+                          ["code", "x", "y"])
+    cells = cells.where(is_zone(F.col("code")) & F.col("x").isNotNull() & F.col("y").isNotNull())
+    out = rotate_left_apply(cells, ["code"], ["tile_row", "tile_col", "px"], "x", "y")
+    return out.select("code", F.col("result").cast("double").alias("result"))
+
+
+ROTATED_DIFFERENCE_SUM_SQL = f"""WITH c AS (SELECT z.code, x.tile_row, x.tile_col, x.px, x.light AS x, y.light AS y
+    FROM ({sql.ZONES}) z JOIN ({sql.light_cells(2012)}) x USING (tile_col, tile_row, px)
+    JOIN ({sql.light_cells(2013)}) y USING (tile_col, tile_row, px)
+    WHERE z.code IS NOT NULL AND z.code <> 0 AND x.light IS NOT NULL AND y.light IS NOT NULL),
+  r AS (SELECT code, y, coalesce(lead(x) OVER w, first_value(x) OVER whole) AS xr FROM c
+        WINDOW w AS (PARTITION BY code ORDER BY tile_row, tile_col, px),
+               whole AS (PARTITION BY code ORDER BY tile_row, tile_col, px
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT code, sum(CAST(xr AS DOUBLE) - y) AS result FROM r GROUP BY code"""
