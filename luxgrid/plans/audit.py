@@ -153,7 +153,7 @@ def layer_metadata(spark: SparkSession, base: str) -> DataFrame:
     cols = ["layer", "grid_id", "col_min", "col_max", "row_min", "row_max", "n_cells"]
     layers = data.select(*cols).unionByName(zone.select(*cols)).unionByName(stack.select(*cols))
     grids = read_table(spark, base, "grids").select("grid_id", "x_origin", "y_origin", "cell_w", "cell_h")
-    out = layers.join(F.broadcast(grids), "grid_id", "inner")
+    out = layers.join(grids, "grid_id", "inner")
     return out.select(
         "layer", F.col("grid_id").cast("int"), *[F.col(c).cast("int").alias(c) for c in
                                                  ["col_min", "col_max", "row_min", "row_max"]],
