@@ -74,14 +74,24 @@ class TileStore:
     def stored_files(self) -> DataFrame:
         return self.spark.read.schema(T.StructType([*FILES_SCHEMA.fields, BATCH])).parquet(self.files_path)
 
-    def current(self) -> DataFrame:
+    def current(self, only: DataFrame | None = None) -> DataFrame:
         """The clean tile table now: layer, year, tile_col, tile_row, cells,
-        loaded_at, source_file, n_deliveries."""
-        best = self.stored_rows().groupBy(*LAYER_KEY).agg(
+        loaded_at, source_file, n_deliveries.
+
+        ``only`` (distinct key rows on a subset of the layer key) limits the
+        table to those keys before any aggregation, so a merge or a partial
+        recomputation shuffles only the keys it touches.
+        """
+        rows, files = self.stored_rows(), self.stored_files()
+        if only is not None:
+            on = list(only.columns)
+            rows = rows.join(only, on, "left_semi")
+            files = files.join(only, on, "left_semi")
+        best = rows.groupBy(*LAYER_KEY).agg(
             F.max_by(F.struct("cells", "loaded_at", "source_file"),
                      F.struct("loaded_at", "source_file")).alias("d")) \
             .select(*LAYER_KEY, "d.cells", "d.loaded_at", "d.source_file")
-        counts = self.stored_files().groupBy(*LAYER_KEY).agg(
+        counts = files.groupBy(*LAYER_KEY).agg(
             F.count_distinct("source_file").cast("int").alias("n_deliveries"))
         return best.join(counts, LAYER_KEY, "inner")
 
@@ -99,7 +109,8 @@ class TileStore:
         self.ensure()
         batch = latest_complete(deliveries, LAYER_KEY).select(
             *LAYER_KEY, clean_cells(F.col("cells"), F.col("layer")).alias("cells"), "loaded_at", "source_file")
-        current = self.current().select(*LAYER_KEY, F.col("loaded_at").alias("_cur_at"),
+        keys = deliveries.select(*LAYER_KEY).distinct()
+        current = self.current(keys).select(*LAYER_KEY, F.col("loaded_at").alias("_cur_at"),
                                         F.col("source_file").alias("_cur_file"))
         newer = (F.col("_cur_at").isNull()
                  | (F.struct("loaded_at", "source_file") > F.struct("_cur_at", "_cur_file")))

@@ -176,7 +176,8 @@ def _maintain_zone_table(spark: SparkSession, base: str, state: str,
         try:
             if codes.isEmpty():
                 return
-            rows = recompute(store.current(), zone_cells, codes)
+            tiles = zone_cells.join(codes, "code", "left_semi").select(*TILE_KEY).distinct()
+            rows = recompute(store.current(tiles), zone_cells, codes)
             rows.select("code", *[v.name for v in values]).write.mode("overwrite") \
                 .parquet(f"{results}/batch={batch_id}")
         finally:
