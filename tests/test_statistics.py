@@ -179,3 +179,29 @@ def test_lorenz_and_quantiles(spark):
     assert [p.pop_share for p in pts] == sorted(p.pop_share for p in pts)
     q = {r.q: r.w for r in weighted_quantiles(df, ["g"], "w", "m").collect()}
     assert q == {1: 1.0, 2: 2.0, 3: 3.0, 4: 4.0, 5: 10.0, 6: 10.0, 7: 10.0, 8: 10.0, 9: 10.0}
+
+
+def test_zone_results_do_not_depend_on_partition_count(spark, small):
+    from luxgrid.plans.growth import growth_by_zone
+    from luxgrid.plans.inequality import gini_by_zone
+
+    def run():
+        g = {r.code: r.gini for r in gini_by_zone(spark, small).collect()}
+        h = {r.code: r.growth for r in growth_by_zone(spark, small).collect()}
+        return g, h
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = run()
+        spark.conf.set("spark.sql.shuffle.partitions", "37")
+        many = run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for a, b in zip(few, many):
+        assert a.keys() == b.keys()
+        for k in a:
+            if a[k] is None or b[k] is None:
+                assert a[k] is None and b[k] is None
+            else:
+                assert math.isclose(a[k], b[k], rel_tol=1e-12, abs_tol=1e-14)
