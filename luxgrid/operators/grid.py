@@ -55,17 +55,30 @@ def pack_cells(cells: DataFrame, values: Sequence[str], n: int = TILE_SIZE,
     Element px holds the cell's value; cells absent from the input are NULL.
     Exact repeated cells collapse; two different values for one cell fail
     (duplicate map key), which is the right outcome for contradictory input.
+
+    Repeated cells collapse in a hash set during the (map-side) aggregation.
+    A complete tile -- n*n distinct px, so exactly 0..n*n-1 -- is read off the
+    px-sorted entries directly; only tiles with holes or contradictory cells
+    build a px -> value map, whose lookups are linear in the tile size.
     """
     keys = list(keys)
-    entries = F.array_distinct(F.collect_list(F.struct("px", F.struct(*values).alias("v"))))
-    # The filter keeps the map a computed column: without it the optimizer
-    # inlines the map construction into the per-cell lambda below, building the
-    # map once per element instead of once per tile.
-    tiles = (cells.groupBy(*keys).agg(F.map_from_entries(entries).alias("_m"))
-             .where(F.size("_m") > 0))
-    cell_index = F.sequence(F.lit(0), F.lit(n * n - 1))
-
-    def lookup(field: str):
-        return lambda i: F.col("_m")[i][field]
-
-    return tiles.select(*keys, *[F.transform(cell_index, lookup(v)).alias(v) for v in values])
+    size = n * n
+    entries = F.array_sort(F.collect_set(F.struct("px", F.struct(*values).alias("v"))))
+    px = F.transform(F.col("_e"), lambda e: e["px"])
+    complete = ((F.size("_e") == size) & (F.size(F.array_distinct(px)) == size)
+                & (F.col("_e")[0]["px"] == 0) & (F.col("_e")[size - 1]["px"] == size - 1))
+    # The map is its own computed column (NULL for complete tiles): inside the
+    # per-cell lambda below the optimizer would otherwise rebuild it per element.
+    tiles = (cells.groupBy(*keys).agg(entries.alias("_e"))
+             .where(F.size("_e") > 0)
+             .select(*keys, "_e", complete.alias("_full"))
+             .select(*keys, "_e", "_full",
+                     F.when(F.col("_full"), F.lit(None)).otherwise(F.map_from_entries("_e")).alias("_m")))
+    cell_index = F.sequence(F.lit(0), F.lit(size - 1))
+
+    def packed(field: str):
+        direct = F.transform(F.col("_e"), lambda e: e["v"][field])
+        looked_up = F.transform(cell_index, lambda i: F.col("_m")[i][field])
+        return F.when(F.col("_full"), direct).otherwise(looked_up).alias(field)
+
+    return tiles.select(*keys, *[packed(v) for v in values])
