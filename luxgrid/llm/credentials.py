@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from luxgrid.llm.spans import SPANS, as_spans, count_kind, matches, span_list
 from luxgrid.llm.staging import staged
-from luxgrid.llm.tables import read_text_table
+from luxgrid.llm.tables import packed, read_text_table
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -72,18 +72,16 @@ def _linked(found: DataFrame) -> DataFrame:
 
 
 def locate_secrets(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every row of ``docs`` plus ``secrets`` (those that stand on
-    their own) and ``spans`` (these and the linked candidates), sorted by start.
+    """Per row of ``docs``: doc (a struct of the columns ``keep``), secrets (the spans that
+    stand on their own) and spans (these and the linked candidates), sorted by start.
 
     A null text counts as empty.  Rows are told apart by a number given when they are
     first written, so repeated or null ids do no harm.  An empty table gives an empty
-    table.  ``keep`` may name any columns but row, weak, linked, secrets and spans."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = staged(docs.withColumn("_text", text).select(
-        *keep, F.monotonically_increasing_id().alias("row"), secrets(F.col("_text")).alias("spans"),
-        candidates(F.col("_text")).alias("weak")), "secrets")
+    table."""
+    found = staged(packed(docs, keep).select("doc", "row", secrets(F.col("text")).alias("spans"),
+                                             candidates(F.col("text")).alias("weak")), "secrets")
     return found.join(_linked(found), "row", "left").select(
-        *keep, F.col("spans").alias("secrets"),
+        "doc", F.col("spans").alias("secrets"),
         F.array_sort(F.concat("spans", F.coalesce("linked", F.array().cast(SPANS)))).alias("spans"))
 
 
@@ -91,5 +89,5 @@ def secret_report(spark: SparkSession, base: str) -> DataFrame:
     """Per document: how many secrets of each kind, a digest of their spans, and all spans."""
     found = locate_secrets(read_text_table(spark, base, "documents"), ["doc_id"])
     own = F.col("secrets")
-    return found.select("doc_id", *[count_kind(own, kind).alias(f"n_{kind}") for kind in KINDS],
+    return found.select("doc.doc_id", *[count_kind(own, kind).alias(f"n_{kind}") for kind in KINDS],
                         F.sha2(span_list(own), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from luxgrid.llm.spans import SPANS, as_spans, count_kind, matches, replace_spans, span_list
 from luxgrid.llm.staging import staged
-from luxgrid.llm.tables import read_text_table
+from luxgrid.llm.tables import packed, read_text_table
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -91,7 +91,7 @@ def _disclosing(docs: DataFrame, found: DataFrame, near: DataFrame) -> DataFrame
     pairs = staged(near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"),
                                                       F.count("*").alias("together"))
                    .where(F.col("contexts") >= MIN_CONTEXTS), "term-pairs")
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(WORD), F.lit(0))).alias("term"))
     terms = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("uses"))
     mentions = (found.select("row", F.explode("spans").alias("s")).select("row", F.col("s.value").alias("entity"))
                 .distinct().join(pairs.select("entity").distinct(), "entity")
@@ -104,23 +104,21 @@ def _disclosing(docs: DataFrame, found: DataFrame, near: DataFrame) -> DataFrame
 
 
 def locate_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every row of ``docs`` plus ``identifiers`` (direct ones)
-    and ``spans`` (these and the disclosing words), sorted by start.
+    """Per row of ``docs``: doc (a struct of the columns ``keep``), identifiers (the spans
+    of direct ones) and spans (these and the disclosing words), sorted by start.
 
     A null text counts as empty and has no spans.  Rows are told apart by a number given
     when they are first written, so repeated or null ids do no harm.  An empty table
-    gives an empty table.  ``keep`` may name any columns but row, near, identifiers and spans."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = (docs.withColumn("_text", text).withColumn("_spans", identifiers(F.col("_text")))
-             .withColumn("_near", F.when(F.size("_spans") > 0, _words_near(F.col("_text"), F.col("_spans")))))
-    found = staged(found.select(*keep, F.monotonically_increasing_id().alias("row"), F.col("_spans").alias("spans"),
-                                F.col("_near").alias("near")), "personal-data")
+    gives an empty table."""
+    found = (packed(docs, keep).withColumn("spans", identifiers(F.col("text")))
+             .withColumn("near", F.when(F.size("spans") > 0, _words_near(F.col("text"), F.col("spans")))))
+    found = staged(found.drop("text"), "personal-data")
     near = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
     disclosing = _disclosing(docs, found, near)
     term = F.struct(F.col("start"), F.lit(len(KINDS)).alias("rank"), F.col("end"), F.lit(TERM).alias("kind"), "value")
     extra = near.join(disclosing, ["entity", "term"]).groupBy("row").agg(F.collect_set(term).alias("extra"))
     return found.join(extra, "row", "left").select(
-        *keep, F.col("spans").alias("identifiers"),
+        "doc", F.col("spans").alias("identifiers"),
         F.array_sort(F.concat("spans", F.coalesce("extra", F.array().cast(SPANS)))).alias("spans"))
 
 
@@ -129,17 +127,16 @@ def sanitised(docs: DataFrame) -> DataFrame:
     brackets, for example ``[EMAIL]``, and n_chars brought up to date.  Texts without
     any stay as they are, null texts included."""
     found = locate_personal_data(docs, docs.columns)
-    text = F.when(F.size("spans") > 0, replace_spans(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    clean = found.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long"))
-                                 .otherwise(F.col("n_chars")))
-    return clean.select(*docs.columns)
+    text = F.when(F.size("spans") > 0, replace_spans(F.col("doc.text"), F.col("spans"))).otherwise(F.col("doc.text"))
+    clean = found.withColumn("clean", text)
+    changed = {"text": F.col("clean"), "n_chars": F.when(F.size("spans") > 0, F.length("clean").cast("long"))
+               .otherwise(F.col("doc").getField("n_chars")) if "n_chars" in docs.columns else None}
+    return clean.select(*[changed.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def personal_data_report(spark: SparkSession, base: str) -> DataFrame:
     """Per document: how many identifiers of each kind, a digest of their spans, and all spans."""
     found = locate_personal_data(read_text_table(spark, base, "documents"), ["doc_id"])
     own = F.col("identifiers")
-    return found.select("doc_id", *[count_kind(own, kind).alias(f"n_{kind}") for kind in KINDS],
+    return found.select("doc.doc_id", *[count_kind(own, kind).alias(f"n_{kind}") for kind in KINDS],
                         F.sha2(span_list(own), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from luxgrid.llm.spans import ascii_lower
 from luxgrid.llm.staging import staged
-from luxgrid.llm.tables import read_text_table
+from luxgrid.llm.tables import packed, read_text_table
 
 # Phrases that name a license wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -53,12 +53,11 @@ def _phrase_places(hits: Column, phrase: str) -> Column:
 
 def template_words(docs: DataFrame, keep: list[str], vocabulary: list[str]) -> DataFrame:
     """Per row: n_words and the places of the words that any phrase or template uses."""
-    lowered = ascii_lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    words = F.array_remove(F.split(lowered, NOT_WORD), "")
-    placed = F.transform("_words", lambda word, i: F.when(
+    words = F.array_remove(F.split(ascii_lower(F.col("text")), NOT_WORD), "")
+    placed = F.transform("words", lambda word, i: F.when(
         word.isin(vocabulary), F.struct(i.alias("at"), word.alias("word"))))
-    return docs.withColumn("_words", words).select(
-        *keep, F.monotonically_increasing_id().alias("row"), F.size("_words").cast("long").alias("n_words"),
+    return packed(docs, keep).withColumn("words", words).select(
+        "doc", "row", F.size("words").cast("long").alias("n_words"),
         F.filter(placed, lambda hit: hit.isNotNull()).cast(HITS).alias("hits"))
 
 
@@ -93,7 +92,7 @@ def matching_blocks(found: DataFrame, templates: dict[str, str], threshold: floa
 
 def scan_licenses(docs: DataFrame, keep: list[str], templates: dict[str, str] | None = None,
                   threshold: float = THRESHOLD) -> DataFrame:
-    """The columns ``keep`` of every row of ``docs`` plus n_words, places (first words of
+    """Per row of ``docs``: doc (a struct of the columns ``keep``), n_words, places (first words of
     all license phrases), phrase_labels, labels (phrases and templates) and score: 1 where
     a phrase stands, else the largest share of a template that one block holds.
 
@@ -113,13 +112,13 @@ def scan_licenses(docs: DataFrame, keep: list[str], templates: dict[str, str] |
            .withColumn("phrase_labels", F.array_sort(named)))
     labels = F.array_sort(F.array_union("phrase_labels", F.coalesce("matched", F.array().cast("array<string>"))))
     score = F.when(F.size("places") > 0, F.lit(1.0)).otherwise(F.coalesce("share", F.lit(0.0)))
-    return out.select(*keep, "n_words", "places", "phrase_labels", labels.alias("labels"), score.alias("score"))
+    return out.select("doc", "n_words", "places", "phrase_labels", labels.alias("labels"), score.alias("score"))
 
 
 def license_report(spark: SparkSession, base: str) -> DataFrame:
     """Per document: where license phrases stand, the licenses found and how sure they are."""
     found = scan_licenses(read_text_table(spark, base, "documents"), ["doc_id"])
-    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+    return found.select("doc.doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
                         F.array_min("places").cast("long").alias("first_word"),
                         F.array_max("places").cast("long").alias("last_word"),
                         F.array_join("phrase_labels", ",").alias("base_labels"),

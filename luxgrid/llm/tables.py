@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from luxgrid.sources.tables import table_path
 
@@ -15,3 +16,12 @@ SCHEMAS = {
 
 def read_text_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+
+
+def packed(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """doc (a struct of the columns ``keep``, whatever their names), row (a number that
+    tells equal rows apart) and text (never null) of every row.
+
+    Write the result to a table before using it twice: the numbers depend on the partitions."""
+    return docs.select(F.struct(*[docs[c] for c in keep]).alias("doc"), F.monotonically_increasing_id().alias("row"),
+                       F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"))
