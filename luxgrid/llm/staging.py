@@ -14,5 +14,5 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     optimizer the true size of the table for its choice of joins."""
     spark = df.sparkSession
     path = require_scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
