@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from luxgrid.llm.spans import SPANS, as_spans, count_kind, matches, replace_spans, span_list
+from luxgrid.llm.spans import SPANS, as_spans, count_kind, let, matches, replace_spans, span_list
 from luxgrid.llm.staging import staged
 from luxgrid.llm.tables import packed, read_text_table
 
@@ -110,9 +110,10 @@ def locate_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
     A null text counts as empty and has no spans.  Rows are told apart by a number given
     when they are first written, so repeated or null ids do no harm.  An empty table
     gives an empty table."""
-    found = (packed(docs, keep).withColumn("spans", identifiers(F.col("text")))
-             .withColumn("near", F.when(F.size("spans") > 0, _words_near(F.col("text"), F.col("spans")))))
-    found = staged(found.drop("text"), "personal-data")
+    located = let(identifiers(F.col("text")), lambda spans: F.struct(
+        spans.alias("spans"), F.when(F.size(spans) > 0, _words_near(F.col("text"), spans)).alias("near")))
+    found = staged(packed(docs, keep).select("doc", "row", located.alias("located")).select("doc", "row", "located.*"),
+                   "personal-data")
     near = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
     disclosing = _disclosing(docs, found, near)
     term = F.struct(F.col("start"), F.lit(len(KINDS)).alias("rank"), F.col("end"), F.lit(TERM).alias("kind"), "value")

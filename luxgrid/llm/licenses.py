@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from luxgrid.llm.spans import ascii_lower
+from luxgrid.llm.spans import ascii_lower, let
 from luxgrid.llm.staging import staged
 from luxgrid.llm.tables import packed, read_text_table
 
@@ -54,11 +54,14 @@ def _phrase_places(hits: Column, phrase: str) -> Column:
 def template_words(docs: DataFrame, keep: list[str], vocabulary: list[str]) -> DataFrame:
     """Per row: n_words and the places of the words that any phrase or template uses."""
     words = F.array_remove(F.split(ascii_lower(F.col("text")), NOT_WORD), "")
-    placed = F.transform("words", lambda word, i: F.when(
-        word.isin(vocabulary), F.struct(i.alias("at"), word.alias("word"))))
-    return packed(docs, keep).withColumn("words", words).select(
-        "doc", "row", F.size("words").cast("long").alias("n_words"),
-        F.filter(placed, lambda hit: hit.isNotNull()).cast(HITS).alias("hits"))
+
+    def places(found: Column) -> Column:
+        placed = F.transform(found, lambda word, i: F.when(
+            word.isin(vocabulary), F.struct(i.alias("at"), word.alias("word"))))
+        return F.struct(F.size(found).cast("long").alias("n_words"),
+                        F.filter(placed, lambda hit: hit.isNotNull()).cast(HITS).alias("hits"))
+
+    return packed(docs, keep).select("doc", "row", let(words, places).alias("found")).select("doc", "row", "found.*")
 
 
 def matching_blocks(found: DataFrame, templates: dict[str, str], threshold: float) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,14 @@ MATCHES = "array<struct<start:int,end:int,value:string>>"
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it.
+
+    The optimizer may copy a column's expression to every place that names the column,
+    even into the steps of a higher-order function; a lambda's variable it leaves alone."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower case in which no letter beyond A-Z turns into an ASCII letter."""
     return F.lower(F.when(text.rlike("[Kİ]"), F.regexp_replace(text, "[Kİ]", "ı"))
@@ -20,9 +30,9 @@ def matches(text: Column, pattern: str) -> Column:
 
     The pattern must not match the empty string.  The text between matches gives the
     distance from one to the next."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.zip_with(F.split(text, pattern), found,
-                        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    def pieces(found: Column) -> Column:
+        return F.zip_with(F.split(text, pattern), found,
+                          lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
 
     def place(done: Column, piece: Column) -> Column:
         start = done["at"] + piece["gap"]
@@ -31,9 +41,11 @@ def matches(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(done["placed"], F.array(match)).alias("placed"))
 
     nothing = F.array().cast(MATCHES)
-    placed = F.aggregate(F.filter(pieces, lambda p: p["value"].isNotNull()),
-                         F.struct(F.lit(0).alias("at"), nothing.alias("placed")), place, lambda done: done["placed"])
-    return F.when(F.size(found) > 0, placed).otherwise(nothing)
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(
+        F.size(found) > 0,
+        F.aggregate(F.filter(pieces(found), lambda p: p["value"].isNotNull()),
+                    F.struct(F.lit(0).alias("at"), nothing.alias("placed")), place, lambda done: done["placed"])
+    ).otherwise(nothing))
 
 
 def as_spans(found: Column, rank: int, kind: str) -> Column:
@@ -75,4 +87,4 @@ def replace_spans(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(m, piece), ""),
                         F.substring(text, F.element_at(m, -1)["end"] + 1, F.length(text)))
 
-    return F.when(F.size(spans) > 0, F.element_at(F.transform(F.array(merged), rebuilt), 1)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(merged, rebuilt)).otherwise(text)
