@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luxgrid.llm.components import connected_components
@@ -52,13 +52,20 @@ def _fingerprint_batches(batches: Iterator[pa.RecordBatch], shingle_words: int)
     for batch in batches:
         texts = batch.column(1).cast(pa.binary())
         prints = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(prints.view(np.int64))],
+                                         ["doc_id", "text_hash", "print"])
+
+
+def text_hash(docs: DataFrame) -> Column:
+    """Tells texts apart that share a doc_id."""
+    return F.xxhash64(docs["text"].cast("string"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, print): the fingerprint of every row as a signed long."""
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(partial(_fingerprint_batches, shingle_words=shingle_words), "doc_id long, print long"))
+    """(doc_id, text_hash, print): the fingerprint of every row as a signed long."""
+    return (docs.select(docs["doc_id"].cast("long"), docs["text"].cast("string"), text_hash(docs).alias("text_hash"))
+            .mapInArrow(partial(_fingerprint_batches, shingle_words=shingle_words),
+                        "doc_id long, text_hash long, print long"))
 
 
 def index_masks(max_bits: int) -> list[int]:
@@ -141,9 +148,9 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, fingerprint (16 hex digits)
-    and component_id, the smallest doc_id among all rows reachable over links of at
-    most ``max_bits`` differing bits.
+    """One row per row of ``docs`` (doc_id, text): doc_id, fingerprint (16 hex digits),
+    component_id, the smallest doc_id among all rows reachable over links of at most
+    ``max_bits`` differing bits, and text_hash.
 
     Equal fingerprints are collapsed before the search, so copies cost nothing more.
     A null or wordless text has fingerprint zero and links like any other.  A null
@@ -156,7 +163,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = staged(grouped.join(smallest, "root").select("print", "component_id"), "components")
     return prints.join(labels, "print").select(
-        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", "text_hash")
+
+
+def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each component the row of the smallest
+    doc_id stays, with all its columns.  Of rows with equal doc_id and text one stays."""
+    key = F.struct("doc_id", "text_hash")     # a struct joins rows without a doc_id too
+    kept = (near_duplicates(docs, shingle_words, max_bits).where("doc_id <=> component_id")
+            .groupBy("component_id").agg(F.min(key).alias("key")).select("key"))
+    row = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+                      F.struct(docs["doc_id"].cast("long").alias("doc_id"), text_hash(docs).alias("text_hash")).alias("key"))
+    return row.join(kept, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
