@@ -9,6 +9,8 @@ the shuffle carries compact arrays rather than cell rows.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +33,16 @@ def layer_tiles(spark: SparkSession, base: str, light_year: int, pop_year: int |
     return light.join(pop, TILE_KEY, "inner")
 
 
-def yearly_layer_tiles(spark: SparkSession, base: str, years: list[int] | None = None) -> DataFrame:
-    """Valid light and population tiles of the same year, for every year present in both."""
-    light = valid_tiles_by_year(read_deliveries(spark, base, "light"), "light", years)
-    pop = valid_tiles_by_year(read_deliveries(spark, base, "pop"), "pop", years)
+def yearly_layer_tiles(spark: SparkSession, base: str, years: list[int] | None = None,
+                       before: datetime | None = None, archive: bool = False) -> DataFrame:
+    """Valid light and population tiles of the same year, for every year present in both;
+    optionally from deliveries loaded before a moment, or with the archived years."""
+    def tiles(layer: str) -> DataFrame:
+        deliveries = read_deliveries(spark, base, layer, archive)
+        return valid_tiles_by_year(deliveries if before is None else deliveries.where(F.col("loaded_at") < F.lit(before)),
+                                   layer, years)
+
+    light, pop = tiles("light"), tiles("pop")
     return light.join(pop, ["year", *TILE_KEY], "inner")
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from luxgrid.operators.grid import TILE_KEY, explode_cells
+from luxgrid.operators.grid import TILE_KEY, TILE_SIZE, explode_cells
 from luxgrid.sources.deliveries import LAYER_KEY, POP_SENTINEL, is_complete, latest_complete
-from luxgrid.sources.tables import read_all_deliveries
+from luxgrid.sources.tables import read_all_deliveries, read_deliveries, read_table
 
 LIGHT_MAX = 63.0
 POP_TOP_CODE = 252.0
@@ -81,7 +81,7 @@ def band_histogram(spark: SparkSession, base: str, buckets: int = HISTOGRAM_BUCK
     """Histogram of valid values per layer and year over each band's own range."""
     values = _valid_values(spark, base).where(F.col("v").isNotNull())
     bounds = values.groupBy("layer", "year").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    joined = values.join(bounds, ["layer", "year"], "inner")
+    joined = values.join(F.broadcast(bounds), ["layer", "year"], "inner")  # one row per layer and year
     raw = F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(float(buckets)))
     bucket = (F.when(F.col("hi") == F.col("lo"), F.lit(0))
               .when(F.col("v") == F.col("hi"), F.lit(buckets - 1))
@@ -162,3 +162,24 @@ def layer_metadata(spark: SparkSession, base: str) -> DataFrame:
         (F.col("y_origin") - (F.col("row_max") + 1) * F.col("cell_h")).alias("ymin"),
         (F.col("y_origin") - F.col("row_min") * F.col("cell_h")).alias("ymax"),
         F.col("n_cells").cast("bigint").alias("n_cells"))
+
+
+def tile_coverage_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per tile and year, whether light, population and zones are there and complete, so that
+    missing deliveries can be chased before a run."""
+    deliveries = (read_deliveries(spark, base, "light", archive=True)
+                  .unionByName(read_deliveries(spark, base, "pop", archive=True)))
+    found = deliveries.groupBy("year", *TILE_KEY).pivot("layer", ["light", "pop"]).agg(F.max(is_complete()))
+    zones = read_table(spark, base, "zone_cells").groupBy(*TILE_KEY).agg(
+        F.when((F.count_distinct("px") == TILE_SIZE ** 2) & (F.min("px") == 0) & (F.max("px") == TILE_SIZE ** 2 - 1),
+               "complete").otherwise("incomplete").alias("zone"))
+    years = [row.year for row in deliveries.select("year").distinct().orderBy("year").collect()]   # calendar years
+    tiles = found.select(*TILE_KEY).union(zones.select(*TILE_KEY)).distinct().select(
+        *TILE_KEY, F.explode(F.array(*map(F.lit, years)).cast("array<int>")).alias("year"))
+
+    def named(complete: str) -> Column:
+        return F.when(F.col(complete), "complete").when(~F.col(complete), "incomplete").otherwise("missing").alias(complete)
+
+    return (tiles.join(found, ["year", *TILE_KEY], "left").join(zones, TILE_KEY, "left")
+            .select(*TILE_KEY, "year", named("light"), named("pop"), F.coalesce("zone", F.lit("missing")).alias("zone"))
+            .withColumn("ready", (F.col("light") == "complete") & (F.col("pop") == "complete") & (F.col("zone") == "complete")))

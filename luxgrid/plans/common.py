@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from luxgrid.operators.grid import TILE_KEY, explode_cells
 from luxgrid.operators.wealth import DEFAULT_CRUSH, DEFAULT_TOP_CODE, add_wealth, layer_tiles
 from luxgrid.operators.zones import is_zone, require_data_tiles, tile_keys, zone_tiles
-from luxgrid.session import scratch_path
+from luxgrid.session import job_path
 from luxgrid.sources.deliveries import valid_layer_tiles
 from luxgrid.sources.tables import read_deliveries, read_table
 
@@ -78,17 +78,24 @@ def zoned_pair_cells(spark: SparkSession, base: str, crush_at: float = DEFAULT_C
     return cells.where(is_zone(F.col("code")))
 
 
+def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Replace the partitions that ``df`` holds and leave all others as they are.
+
+    Rows are gathered by partition first, in pieces of about equal size, so the number of
+    files follows the data and not the number of tasks."""
+    (df.hint("rebalance", *[F.col(c) for c in columns]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+
+
 def write_single_csv(df: DataFrame, out: str, header: bool = False) -> None:
     """One CSV part file (the result has one row per zone, so one task suffices)."""
     df.coalesce(1).write.mode("overwrite").option("header", str(header).lower()).csv(out)
 
 
-def csv_result(spark: SparkSession, df: DataFrame, out: str | None, name: str,
+def csv_result(spark: SparkSession, df: DataFrame, out: str | None, job: str, base: str,
                header: bool = False) -> DataFrame:
-    """Write ``df`` as one CSV file and return the written rows; without an output
-    folder (given or derived from spark.checkpoint.dir) return ``df`` itself."""
-    target = out or scratch_path(spark, name)
-    if target is None:
-        return df
+    """Write ``df`` as one CSV file to ``out``, by default the job's own folder, and
+    return the written rows."""
+    target = out or job_path(spark, job, base)
     write_single_csv(df, target, header)
     return spark.read.schema(df.schema).option("header", str(header).lower()).csv(target)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luxgrid.operators.gini import approx_gini, fill_groups, gini
-from luxgrid.operators.wealth import DEFAULT_CRUSH, DEFAULT_TOP_CODE
-from luxgrid.operators.zones import zone_codes
+from luxgrid.operators.grid import TILE_KEY, explode_cells
+from luxgrid.operators.wealth import DEFAULT_CRUSH, DEFAULT_TOP_CODE, add_wealth, yearly_layer_tiles
+from luxgrid.operators.zones import is_zone, zone_codes, zone_tiles
 from luxgrid.plans import sql
 from luxgrid.plans.common import YEAR, check_zone_tiling, csv_result, zoned_wealth_cells
 from luxgrid.sources.tables import read_table
@@ -39,7 +40,7 @@ def gini_by_zone_job(spark: SparkSession, base: str, out: str | None = None, yea
     """
     check_zone_tiling(spark, base, [("light", "light", year), ("pop", "pop", year)])
     result = gini_by_zone(spark, base, year, crush_at, top_code_at).select("code", "gini")
-    return csv_result(spark, result, out, "gini_by_zone")
+    return csv_result(spark, result, out, "gini_by_zone", base)
 
 
 def gini_overall(spark: SparkSession, base: str, year: int = YEAR, crush_at: float = DEFAULT_CRUSH,
@@ -55,10 +56,6 @@ YEARS = [2012, 2013]
 
 
 def _yearly_zoned_cells(spark: SparkSession, base: str, crush_at: float, top_code_at: float) -> DataFrame:
-    from luxgrid.operators.grid import TILE_KEY, explode_cells
-    from luxgrid.operators.wealth import add_wealth, yearly_layer_tiles
-    from luxgrid.operators.zones import is_zone, zone_tiles
-
     tiles = yearly_layer_tiles(spark, base, YEARS)
     zones = zone_tiles(read_table(spark, base, "zone_cells"))
     cells = explode_cells(tiles.join(zones, TILE_KEY, "inner"), ["code", "light", "pop"],
@@ -250,3 +247,55 @@ SELECT c.code, coalesce(n_cells, 0) AS n_cells, coalesce(population, 0.0) AS pop
        coalesce(weighted_wealth, 0.0) AS weighted_wealth,
        CASE WHEN coalesce(population, 0.0) = 0 THEN NULL ELSE weighted_wealth / population END AS mean_wealth
 FROM ({sql.ZONE_CODES}) c LEFT JOIN s USING (code)"""
+
+
+def gini_between_within_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """The overall Gini split by zones: what remains if everyone in a zone had its mean
+    (between_zones), what the zones' own inequality adds (within_zones) and the part due to
+    zones whose wealth ranges overlap."""
+    cells = zoned_wealth_cells(spark, base)
+    overall = gini(cells, [], "wealth", "pop").select(F.col("gini"), "population", "weighted")
+    zones = gini(cells, ["code"], "wealth", "pop").select(
+        "code", F.col("gini").alias("own"), "population", "weighted",
+        F.try_divide("weighted", "population").alias("mean"))
+    between = gini(zones, [], "mean", "population", None).select(F.col("gini").alias("between_zones"))
+    within = zones.agg(F.sum("population").alias("p"), F.sum("weighted").alias("w"), F.count("*").alias("n_zones"),
+                       F.sum(F.col("population") * F.col("weighted") * F.col("own")).alias("s")).select(
+        F.try_divide("s", F.col("p") * F.col("w")).alias("within_zones"), "n_zones")
+    parts = (overall.select("gini").unionByName(between, True).unionByName(within, True)
+             .agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("gini", "between_zones", "within_zones", "n_zones")]))
+    return parts.select("gini", "between_zones", "within_zones",
+                        (F.col("gini") - F.col("between_zones") - F.col("within_zones")).alias("overlap"), "n_zones")
+
+
+def gini_by_zone_hierarchy(spark: SparkSession, base: str, year: int = YEAR) -> DataFrame:
+    """Gini per zone and per parent region; a region's is taken over all its cells together."""
+    check_zone_tiling(spark, base, [("light", "light", year), ("pop", "pop", year)])
+    parents = read_table(spark, base, "zone_parents").select("code", F.col("region_code").alias("parent_code"))
+    cells = zoned_wealth_cells(spark, base, year).withColumn("code", F.col("code").cast("long")).join(parents, "code", "left")
+    levels = F.array(F.struct(F.lit("zone").alias("level"), F.col("code")),
+                     F.struct(F.lit("region").alias("level"), F.col("parent_code").alias("code")))
+    stats = gini(cells.select(F.inline(levels), "wealth", "pop").where("code is not null"), ["level", "code"], "wealth", "pop")
+    zones = (zone_codes(read_table(spark, base, "zone_cells")).select(F.col("code").cast("long").alias("code"))
+             .join(parents, "code", "left").select(F.lit("zone").alias("level"), "code", "parent_code"))
+    regions = (zones.where("parent_code is not null").select("parent_code").distinct()
+               .select(F.lit("region").alias("level"), F.col("parent_code").alias("code"),
+                       F.lit(None).cast("long").alias("parent_code")))
+    filled = zones.union(regions).join(stats, ["level", "code"], "left")
+    return filled.select("level", "code", "parent_code", F.coalesce("gini", F.lit(0.0)).alias("gini"),
+                         F.coalesce("n_cells", F.lit(0)).cast("long").alias("n_cells"),
+                         F.coalesce("population", F.lit(0.0)).alias("population"))
+
+
+def gini_trend_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """First and last Gini of every zone over all years on record, archived ones included,
+    and its average yearly change by least squares."""
+    tiles = yearly_layer_tiles(spark, base, archive=True)
+    zones = zone_tiles(read_table(spark, base, "zone_cells"))
+    cells = explode_cells(tiles.join(zones, TILE_KEY), ["code", "light", "pop"], ["year", *TILE_KEY])
+    yearly = gini(add_wealth(cells).where(is_zone(F.col("code"))), ["code", "year"], "wealth", "pop")
+    trend = yearly.groupBy("code").agg(
+        F.count("*").cast("int").alias("n_years"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.min_by("gini", "year").alias("first_gini"), F.max_by("gini", "year").alias("last_gini"),
+        F.regr_slope("gini", "year").alias("slope"))
+    return fill_groups(zone_codes(read_table(spark, base, "zone_cells")), trend, ["code"], {"n_years": 0})

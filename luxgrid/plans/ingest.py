@@ -11,8 +11,8 @@ from luxgrid.operators.grid import TILE_KEY, TILE_SIZE, explode_cells, with_glob
 from luxgrid.operators.wealth import (DEFAULT_CRUSH, DEFAULT_TOP_CODE, layer_tiles, wealth_cells,
                                       wealth_tile_arrays, yearly_layer_tiles)
 from luxgrid.plans import sql
-from luxgrid.plans.common import YEAR
-from luxgrid.session import scratch_path
+from luxgrid.plans.common import YEAR, write_partitioned
+from luxgrid.session import job_path
 from luxgrid.sources.deliveries import (LAYER_KEY, clean_tile_table, is_complete, latest_complete,
                                         quarantined_deliveries)
 from luxgrid.sources.tables import read_all_deliveries, read_table
@@ -25,19 +25,14 @@ AS_OF = datetime(2014, 3, 1, tzinfo=timezone.utc)
 def tile_delivery_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Clean current tile table of both layers.
 
-    With an output folder the table is written partitioned by layer and year
-    (dynamic partition overwrite, so a rerun gives the same table) next to a
-    quarantine table of incomplete deliveries, and the written table is returned.
+    The table is written partitioned by layer and year (a rerun replaces what it
+    recomputes) next to a quarantine table of incomplete deliveries.
     """
     deliveries = read_all_deliveries(spark, base)
     clean = clean_tile_table(deliveries)
-    target = out or scratch_path(spark, "clean_tiles")
-    if target is None:
-        return clean
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("layer", "year").parquet(f"{target}/tiles"))
-    (quarantined_deliveries(deliveries).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("layer", "year").parquet(f"{target}/quarantine"))
+    target = out or job_path(spark, "clean_tiles", base)
+    write_partitioned(clean, f"{target}/tiles", ["layer", "year"])
+    write_partitioned(quarantined_deliveries(deliveries), f"{target}/quarantine", ["layer", "year"])
     written = spark.read.parquet(f"{target}/tiles")
     return written.select("layer", F.col("year").cast("int").alias("year"), "tile_col", "tile_row", "cells",
                           "loaded_at", "source_file", "n_deliveries")
@@ -53,24 +48,18 @@ def late_tile_upsert(spark: SparkSession, base: str, cutoff: datetime = UPSERT_C
                      store_path: str | None = None) -> DataFrame:
     """Build the clean table from deliveries before ``cutoff``, then upsert the later ones.
 
-    With a store folder (given or below spark.checkpoint.dir) the upsert appends
-    only the changed rows to the stored table; otherwise the same rows are
-    computed in one plan.  ``replaced`` marks keys whose accepted file changed.
+    The upsert appends only the changed rows to the stored table; merging the same
+    deliveries again appends nothing.  ``replaced`` marks keys whose accepted file changed.
     """
     deliveries = read_all_deliveries(spark, base)
     early = deliveries.where(F.col("loaded_at") < F.lit(cutoff))
     late = deliveries.where(F.col("loaded_at") >= F.lit(cutoff))
-    path = store_path or scratch_path(spark, "tile_store")
-    before = latest_complete(early, LAYER_KEY).select(*LAYER_KEY, F.col("source_file").alias("_before"))
-    if path is None:
-        merged = latest_complete(deliveries, LAYER_KEY)
-    else:
-        store = TileStore(spark, path).ensure()
-        store.upsert(early, "before-cutoff")
-        store.upsert(late, "after-cutoff")
-        merged = store.current()
-        before = (store.stored_rows().where(F.col("batch") == "before-cutoff")
-                  .select(*LAYER_KEY, F.col("source_file").alias("_before")))
+    store = TileStore(spark, store_path or job_path(spark, "tile_store", base)).ensure()
+    store.upsert(early, "before-cutoff")
+    store.upsert(late, "after-cutoff")
+    merged = store.current()
+    before = (store.stored_rows().where(F.col("batch") == "before-cutoff")
+              .select(*LAYER_KEY, F.col("source_file").alias("_before")))
     return (merged.join(before, LAYER_KEY, "left")
             .select(*LAYER_KEY, "source_file", "loaded_at",
                     (F.col("_before").isNotNull() & (F.col("_before") != F.col("source_file"))).alias("replaced")))
@@ -84,8 +73,8 @@ def zone_cells_ingest(spark: SparkSession, base: str, out: str | None = None,
                       n: int = TILE_SIZE) -> DataFrame:
     """Deduplicated zone raster with global cell positions, checked tile by tile.
 
-    Fails when a tile does not hold exactly the px values 0..n*n-1 once each;
-    with an output folder the table is written partitioned by tile_row.
+    Fails when a tile does not hold exactly the px values 0..n*n-1 once each.
+    The table is written partitioned by tile_row.
     """
     cells = read_table(spark, base, "zone_cells").dropDuplicates()
     per_tile = cells.groupBy(*TILE_KEY).agg(
@@ -97,10 +86,8 @@ def zone_cells_ingest(spark: SparkSession, base: str, out: str | None = None,
         raise ZoneTileError("incomplete zone tiles: " + ", ".join(
             f"({r.tile_col},{r.tile_row}) rows={r.n_rows} px={r.n_px} range={r.lo}..{r.hi}" for r in bad))
     clean = with_global_position(cells, n).select(*TILE_KEY, "px", "gcol", "grow", "code")
-    target = out or scratch_path(spark, "zone_cells")
-    if target is None:
-        return clean
-    clean.write.mode("overwrite").partitionBy("tile_row").parquet(target)
+    target = out or job_path(spark, "zone_cells", base)
+    write_partitioned(clean, target, ["tile_row"])
     return spark.read.parquet(target).select(*TILE_KEY, "px", "gcol", "grow", "code")
 
 
@@ -124,35 +111,48 @@ def wealth_raster_job(spark: SparkSession, base: str, out: str | None = None, ye
     """Write the wealth layer of one year to ``<out>/year=<year>`` partitioned by
     tile_row; a rerun replaces that year's folder only."""
     layer = wealth_raster(spark, base, year, crush_at, top_code_at)
-    target = out or scratch_path(spark, "wealth_raster")
-    if target is None:
-        return layer
-    layer.write.mode("overwrite").partitionBy("tile_row").parquet(f"{target}/year={year}")
+    target = out or job_path(spark, "wealth_raster", base)
+    write_partitioned(layer, f"{target}/year={year}", ["tile_row"])
     return spark.read.parquet(f"{target}/year={year}").select(*TILE_KEY, "px", "wealth", "pop")
 
 
+def wealth_years(spark: SparkSession, base: str, years: list[int] | None = None, before: datetime | None = None,
+                 crush_at: float = DEFAULT_CRUSH, top_code_at: float = DEFAULT_TOP_CODE) -> DataFrame:
+    """Wealth layers of ``years`` (all present in both inputs) from deliveries loaded before a moment."""
+    cells = wealth_cells(yearly_layer_tiles(spark, base, years, before), crush_at, top_code_at, keys=["year", *TILE_KEY])
+    return cells.select("year", *TILE_KEY, "px", "wealth", "pop")
+
+
+def read_wealth_years(spark: SparkSession, path: str) -> DataFrame:
+    schema = "year int, tile_col int, tile_row int, px int, wealth float, pop float"
+    return spark.read.schema(schema).parquet(path).select("year", *TILE_KEY, "px", "wealth", "pop")
+
+
 def wealth_raster_all_years(spark: SparkSession, base: str, out: str | None = None,
-                            crush_at: float = DEFAULT_CRUSH, top_code_at: float = DEFAULT_TOP_CODE) -> DataFrame:
-    """Wealth layers of every year present in both inputs, in one table partitioned
-    by year and tile_row (dynamic overwrite: rerunning a year replaces only it)."""
-    cells = wealth_cells(yearly_layer_tiles(spark, base), crush_at, top_code_at, keys=["year", *TILE_KEY])
-    layer = cells.select("year", *TILE_KEY, "px", "wealth", "pop")
-    target = out or scratch_path(spark, "wealth_all_years")
-    if target is None:
-        return layer
-    (layer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "tile_row").parquet(target))
-    return spark.read.parquet(target).select(F.col("year").cast("int").alias("year"), "tile_col",
-                                             F.col("tile_row").cast("int").alias("tile_row"), "px", "wealth", "pop")
+                            crush_at: float = DEFAULT_CRUSH, top_code_at: float = DEFAULT_TOP_CODE,
+                            year: int | None = None) -> DataFrame:
+    """Wealth layers of every year present in both inputs, in one table partitioned by
+    year and tile_row.  With ``year`` only that year is computed and replaced."""
+    target = out or job_path(spark, "wealth_all_years", base)
+    layer = wealth_years(spark, base, None if year is None else [year], None, crush_at, top_code_at)
+    write_partitioned(layer, target, ["year", "tile_row"])
+    return read_wealth_years(spark, target)
+
+
+def wealth_year_rerun_job(spark: SparkSession, base: str, out: str | None = None, year: int = YEAR,
+                          cutoff: datetime = UPSERT_CUTOFF) -> DataFrame:
+    """The stored wealth layer as first written before ``cutoff``, with one year rebuilt
+    from all deliveries after corrections arrived; the other years' files stay untouched."""
+    target = out or job_path(spark, "wealth_year_rerun", base)
+    write_partitioned(wealth_years(spark, base, before=cutoff), target, ["year", "tile_row"])
+    return wealth_raster_all_years(spark, base, target, year=year)
 
 
 def wealth_tiles(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Wealth layer packed as 256-element wealth and pop arrays per tile (no explode)."""
     tiles = wealth_tile_arrays(layer_tiles(spark, base, YEAR))
-    target = out or scratch_path(spark, "wealth_tiles")
-    if target is None:
-        return tiles
-    tiles.write.mode("overwrite").partitionBy("tile_row").parquet(target)
+    target = out or job_path(spark, "wealth_tiles", base)
+    write_partitioned(tiles, target, ["tile_row"])
     return spark.read.parquet(target).select("tile_col", F.col("tile_row").cast("int").alias("tile_row"),
                                              "wealth", "pop")
 

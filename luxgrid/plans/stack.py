@@ -12,7 +12,7 @@ from luxgrid.operators.rasterize import Bounds, rasterize
 from luxgrid.operators.wealth import DEFAULT_CRUSH, DEFAULT_TOP_CODE
 from luxgrid.operators.zones import is_zone, zone_codes, zone_tiles
 from luxgrid.plans.common import YEAR
-from luxgrid.session import scratch_path
+from luxgrid.session import job_path
 from luxgrid.sources.deliveries import valid_layer_tiles
 from luxgrid.sources.shapes import accepted_shapes
 from luxgrid.sources.stack import rejected_chunks, stack_cells
@@ -26,9 +26,7 @@ COARSE_TILE = 16
 def stack_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Coarse cells of the pre-built raster; malformed chunks are rejected."""
     cells = stack_cells(spark, base)
-    target = out or scratch_path(spark, "stack_cells")
-    if target is None:
-        return cells
+    target = out or job_path(spark, "stack_cells", base)
     rejected_chunks(spark, base).write.mode("overwrite").parquet(f"{target}_rejected")
     cells.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

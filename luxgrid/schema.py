@@ -60,6 +60,12 @@ CLEAN_TILES = T.StructType([
     T.StructField("n_deliveries", T.IntegerType()),
 ])
 
+ZONE_PARENTS = T.StructType([
+    T.StructField("code", T.LongType()),
+    T.StructField("region_code", T.LongType()),
+    T.StructField("name", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "light_tiles": TILE_DELIVERY,
     "pop_tiles": TILE_DELIVERY,
@@ -67,4 +73,7 @@ TABLE_SCHEMAS = {
     "zone_shapes": ZONE_SHAPES,
     "stack_chunks": STACK_CHUNKS,
     "grids": GRIDS,
+    "light_archive": TILE_DELIVERY,
+    "pop_archive": TILE_DELIVERY,
+    "zone_parents": ZONE_PARENTS,
 }

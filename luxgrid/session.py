@@ -1,31 +1,28 @@
-"""Session helpers: scratch folders under the cluster's checkpoint directory."""
+"""Folders below the cluster's shared checkpoint directory for results, state and intermediate tables."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, or None when unset."""
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``."""
     value = spark.conf.get("spark.checkpoint.dir", None)
-    return value.rstrip("/") if value else None
+    if not value:
+        raise RuntimeError("spark.checkpoint.dir is not set: jobs that write results, keep state or cut "
+                           "lineage need a shared folder for it, or an explicit output folder")
+    return value.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str | None:
-    """A fresh folder below the shared checkpoint directory for one run's output."""
-    root = checkpoint_root(spark)
-    if root is None:
-        return None
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+def job_path(spark: SparkSession, job: str, base: str) -> str:
+    """The folder of a job over the tables in ``base``: a rerun finds it again, and
+    other jobs and inputs have their own."""
+    return f"{checkpoint_root(spark)}/{job}-{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def require_scratch_path(spark: SparkSession, name: str) -> str:
-    path = scratch_path(spark, name)
-    if path is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that keep state or cut lineage "
-            "need a shared folder for it"
-        )
-    return path
+    """A new folder for one intermediate table."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -24,9 +24,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def read_deliveries(spark: SparkSession, base: str, layer: str) -> DataFrame:
-    """Raw tile deliveries of one layer ('light' or 'pop') with a ``layer`` column."""
+def read_deliveries(spark: SparkSession, base: str, layer: str, archive: bool = False) -> DataFrame:
+    """Raw tile deliveries of one layer ('light' or 'pop') with a ``layer`` column,
+    optionally with those of earlier years."""
     df = read_table(spark, base, LAYER_TABLES[layer])
+    if archive:
+        df = df.unionByName(read_table(spark, base, f"{layer}_archive"))
     return df.withColumn("layer", F.lit(layer))
 
 

@@ -37,7 +37,7 @@ from luxgrid.operators.wealth import DEFAULT_CRUSH, DEFAULT_TOP_CODE, add_wealth
 from luxgrid.operators.zones import is_zone, zone_codes, zone_tiles
 from luxgrid.plans.common import PREVIOUS_YEAR, YEAR, pair_cells
 from luxgrid.schema import TABLE_SCHEMAS
-from luxgrid.session import require_scratch_path
+from luxgrid.session import job_path
 from luxgrid.sources.tables import LAYER_TABLES, read_table, table_path
 from luxgrid.sources.tilestore import TileStore, path_exists
 
@@ -112,7 +112,7 @@ def tile_delivery_stream(spark: SparkSession, base: str, state: str | None = Non
     (NaN and the population sentinel as NULL), loaded_at, source_file and
     n_deliveries.  Incomplete deliveries never enter the store.
     """
-    state = state or require_scratch_path(spark, "tile_stream")
+    state = state or job_path(spark, "tile_stream", base)
     store = run_delivery_stream(spark, base, state)
     return store.current().select("layer", "year", "tile_col", "tile_row", "cells", "loaded_at",
                                   "source_file", "n_deliveries")
@@ -197,7 +197,7 @@ def _maintain_zone_table(spark: SparkSession, base: str, state: str,
 
 def gini_by_zone_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Per-zone 2013 wealth Gini maintained while deliveries stream in: code, gini."""
-    state = state or require_scratch_path(spark, "gini_stream")
+    state = state or job_path(spark, "gini_stream", base)
     table = _maintain_zone_table(
         spark, base, state, [("light", YEAR), ("pop", YEAR)],
         lambda clean, zones, codes: zone_gini_from_tiles(clean, zones, codes),
@@ -207,7 +207,7 @@ def gini_by_zone_stream(spark: SparkSession, base: str, state: str | None = None
 
 def growth_by_zone_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Per-zone inclusive growth 2012 -> 2013 maintained while deliveries stream in: code, growth."""
-    state = state or require_scratch_path(spark, "growth_stream")
+    state = state or job_path(spark, "growth_stream", base)
     table = _maintain_zone_table(
         spark, base, state, [("light", PREVIOUS_YEAR), ("light", YEAR), ("pop", YEAR)],
         lambda clean, zones, codes: zone_growth_from_tiles(clean, zones, codes),
