@@ -136,7 +136,7 @@ def in_training_order(sequences: DataFrame, key: int = ORDER_KEY, shard_rows: in
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(permuted(index.to_numpy(), size, key))
 
-    return (sequences.join(starts, "part").withColumn("slot", slot(F.col("start") + F.col("at")))
+    return (sequences.join(F.broadcast(starts), "part").withColumn("slot", slot(F.col("start") + F.col("at")))
             .withColumn("shard", F.floor(F.col("slot") / shard_rows).cast("int")).drop("start"))
 
 
