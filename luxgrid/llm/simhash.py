@@ -150,7 +150,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, fingerprint (16 hex digits),
     component_id, the smallest doc_id among all rows reachable over links of at most
-    ``max_bits`` differing bits, and text_hash.
+    ``max_bits`` differing bits; then text_hash and root, a fingerprint that names the component.
 
     Equal fingerprints are collapsed before the search, so copies cost nothing more.
     A null or wordless text has fingerprint zero and links like any other.  A null
@@ -161,9 +161,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     roots = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "print")
     grouped = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = staged(grouped.join(smallest, "root").select("print", "component_id"), "components")
+    labels = staged(grouped.join(smallest, "root").select("print", "component_id", "root"), "components")
     return prints.join(labels, "print").select(
-        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", "text_hash")
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", "text_hash", "root")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -171,7 +171,7 @@ def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits:
     doc_id stays, with all its columns.  Of rows with equal doc_id and text one stays."""
     key = F.struct("doc_id", "text_hash")     # a struct joins rows without a doc_id too
     kept = (near_duplicates(docs, shingle_words, max_bits).where("doc_id <=> component_id")
-            .groupBy("component_id").agg(F.min(key).alias("key")).select("key"))
+            .groupBy("root").agg(F.min(key).alias("key")).select("key"))
     row = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
                       F.struct(docs["doc_id"].cast("long").alias("doc_id"), text_hash(docs).alias("text_hash")).alias("key"))
     return row.join(kept, "key").dropDuplicates(["key"]).select("row.*")
