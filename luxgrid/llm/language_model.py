@@ -36,7 +36,7 @@ UNITS = 8
 WINDOW, SCORE_WINDOW = 16, 128     # steps read at a time; scoring carries the state on
 LANES = 1024            # texts that a task reads side by side
 SECTION_WORDS = 1024    # training cuts longer texts; scoring never does
-TRAIN_TOKENS, SCORE_TOKENS = 500_000, 5_000_000     # tokens a task holds at a time
+TRAIN_TOKENS, SCORE_TOKENS = 500_000, 2_000_000     # tokens a task holds at a time
 RATE = 0.02
 ROUND_SHARES = (0, 1, 4, 16)    # sixteenths of the training texts at which a new round begins
 BLOCK = 64
