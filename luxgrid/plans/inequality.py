@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from luxgrid.operators.gini import approx_gini, fill_groups, gini
 from luxgrid.operators.grid import TILE_KEY, explode_cells
-from luxgrid.operators.wealth import DEFAULT_CRUSH, DEFAULT_TOP_CODE, add_wealth, yearly_layer_tiles
+from luxgrid.operators.tilestats import gini_of, gini_sums
+from luxgrid.operators.wealth import DEFAULT_CRUSH, DEFAULT_TOP_CODE, add_wealth, layer_tiles, wealth_tile_arrays, yearly_layer_tiles
 from luxgrid.operators.zones import is_zone, zone_codes, zone_tiles
 from luxgrid.plans import sql
 from luxgrid.plans.common import YEAR, check_zone_tiling, csv_result, zoned_wealth_cells
@@ -106,14 +107,10 @@ def gini_unweighted_wealth_by_zone(spark: SparkSession, base: str) -> DataFrame:
 
 def gini_by_tile(spark: SparkSession, base: str, year: int = YEAR) -> DataFrame:
     """Local inequality map: population-weighted Gini within each tile."""
-    from luxgrid.operators.grid import TILE_KEY
-    from luxgrid.operators.wealth import layer_tiles, wealth_cells
-
-    tiles = layer_tiles(spark, base, year)
-    stats = gini(wealth_cells(tiles), TILE_KEY, "wealth", "pop")
-    return fill_groups(tiles.select(*TILE_KEY), stats.select(*TILE_KEY, "gini", "n_cells", "population"),
-                       TILE_KEY, {"gini": 0.0, "n_cells": 0, "population": 0.0}) \
-        .select(*TILE_KEY, "gini", F.col("n_cells").cast("int").alias("n_cells"), "population")
+    tiles = wealth_tile_arrays(layer_tiles(spark, base, year))
+    sums = tiles.select(*TILE_KEY, gini_sums(F.col("wealth"), F.col("pop")).alias("s"))
+    return sums.select(*TILE_KEY, gini_of(F.col("s")).alias("gini"), F.col("s.n").cast("int").alias("n_cells"),
+                       F.col("s.m").alias("population"))
 
 
 SENSITIVITY_SETTINGS = [(1, 252), (3, 252), (4, 400), (50, 400)]

@@ -150,3 +150,11 @@ def test_growth_between_all_years(spark, small):
     last = {r.code: r.growth for r in series.where("year_a = 2012 and year_b = 2013").collect()}
     assert last == pytest.approx({r.code: r.growth for r in growth.growth_by_zone_job(spark, small).collect()}, nan_ok=True)
     assert series.select("year_a").distinct().count() == 4
+
+
+def test_tile_statistics_need_no_further_shuffle(spark, small):
+    for query, tables in ((inequality.gini_by_tile, 2), (growth.growth_by_tile, 3)):
+        found = query(spark, small)
+        found.collect()
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Aggregate") == tables and "Generate" not in plan and "Window" not in plan
