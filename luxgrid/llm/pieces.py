@@ -87,7 +87,7 @@ class PieceCodec(dict):
         if self.chars > CACHED_CHARS:
             self.clear()
             self.chars = 0
-        self.learn({part for parts in cut for part in parts if part} - self.keys())
+        self.learn({part for parts in cut for part in parts if part and part not in self})
         return [b"".join([self[part] for part in parts if part]) for parts in cut]
 
     def decode(self, ids: list[int]) -> str:
