@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -72,13 +73,13 @@ class PieceCodec(dict):
     def learn(self, parts: set[str]) -> None:
         """Encode new parts and compare each with the SentencePiece library."""
         new = sorted(parts)
-        for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self[part] = np.array(found.ids, np.int32).tobytes()
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[part] = array("i", found.ids).tobytes()
             self.chars += len(part)
         if self.rules.add_dummy_prefix and not self.rules.precompiled_charsmap:
             checked = [p for p in new if p[0] == MARKER and p != MARKER]
             for part, ids in zip(checked, self.peer.encode([p[1:] for p in checked], num_threads=1)):
-                if np.array(ids, np.int32).tobytes() != self[part]:
+                if array("i", ids).tobytes() != self[part]:
                     raise ValueError(f"the rebuilt model encodes {part[:80]!r} unlike the original")
 
     def encode(self, texts: list[str]) -> list[bytes]:
