@@ -59,15 +59,8 @@ def gini(cells: DataFrame, keys: Sequence[str], value: str, weight: str | None =
     groups that must appear.  ``weight=None`` gives every cell weight 1.
     """
     keys = list(keys)
-    cells = usable(cells, value, weight, min_weight if weight is not None else None)
-    m = F.col(weight).cast("double") if weight is not None else F.lit(1.0)
-    ties = (cells.groupBy(*keys, F.col(value).cast("double").alias("_w"))
-            .agg(F.sum(m).alias("_m"), F.count(F.lit(1)).alias("_n")))
-    rows = ties.select(
-        *keys, order_bucket(F.col("_w")).alias("_b"), "_w", "_m", "_n",
-        (F.col("_m") * F.col("_w")).alias("_mw"),
-        (F.col("_m") * F.col("_m") * F.col("_w")).alias("_q"),
-    )
+    rows = (weight_ties(cells, keys, value, weight, min_weight)
+            .withColumn("_q", F.col("_m") * F.col("_m") * F.col("_w")))
     stats = prefix_weighted_sums(rows, keys, ["_b", "_w"], "_m", {"cross": "_mw"},
                                  {"sum_mw": "_mw", "q": "_q", "n_cells": "_n"})
     return _finish(stats, keys)
@@ -139,13 +132,11 @@ def lorenz_points(cells: DataFrame, keys: Sequence[str], value: str, weight: str
     weight share and weighted-value share of cells at or below it."""
     keys = list(keys)
     ties = weight_ties(cells, keys, value, weight, min_weight)
-    ranked = prefix_before(ties, keys, ["_b", "_w"], {"_cm": "_m", "_cmw": "_mw"})
-    totals = ties.groupBy(*keys).agg(F.sum("_m").alias("_tot_m"), F.sum("_mw").alias("_tot_mw"))
-    joined = ranked.join(totals, keys, "inner")
+    ranked = prefix_before(ties, keys, ["_b", "_w"], {"_cm": "_m", "_cmw": "_mw"}, {"_tot_m": "_m", "_tot_mw": "_mw"})
     pop_share = F.try_divide(F.col("_cm") + F.col("_m"), F.col("_tot_m"))
     wealth_share = F.when(F.col("_tot_mw") == 0, F.lit(0.0)).otherwise(
         F.try_divide(F.col("_cmw") + F.col("_mw"), F.col("_tot_mw")))
-    return joined.select(*keys, F.col("_w").alias(value), pop_share.alias("pop_share"),
+    return ranked.select(*keys, F.col("_w").alias(value), pop_share.alias("pop_share"),
                          wealth_share.alias("wealth_share"))
 
 
@@ -159,13 +150,12 @@ def weighted_quantiles(cells: DataFrame, keys: Sequence[str], value: str, weight
     """
     keys = list(keys)
     ties = weight_ties(cells, keys, value, weight, min_weight)
-    ranked = prefix_before(ties, keys, ["_b", "_w"], {"_cm": "_m"})
-    totals = ties.groupBy(*keys).agg(F.sum("_m").alias("_tot_m"))
-    joined = ranked.join(totals, keys, "inner").where(F.col("_tot_m") > 0)
-    lo = F.floor(F.col("_cm") * F.lit(float(parts)) / F.col("_tot_m")) + F.lit(1)
+    ranked = prefix_before(ties, keys, ["_b", "_w"], {"_cm": "_m"}, {"_tot_m": "_m"}).where(F.col("_tot_m") > 0)
+    # the lower end is generous, so that rounding leaves no gap between two values; the smallest value wins
+    lo = F.floor(F.col("_cm") * F.lit(float(parts)) / F.col("_tot_m") - F.lit(1e-9)) + F.lit(1)
     hi = F.floor((F.col("_cm") + F.col("_m")) * F.lit(float(parts)) / F.col("_tot_m") + F.lit(1e-12))
     lo_c = F.greatest(lo, F.lit(1))
     hi_c = F.least(hi, F.lit(parts - 1))
-    spans = joined.where(lo_c <= hi_c).select(
+    spans = ranked.where(lo_c <= hi_c).select(
         *keys, "_w", F.explode(F.sequence(lo_c.cast("int"), hi_c.cast("int"))).alias("q"))
     return spans.groupBy(*keys, "q").agg(F.min("_w").alias(value))

@@ -79,33 +79,47 @@ def prefix_weighted_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[s
 
 
 def prefix_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  weights: Mapping[str, str]) -> DataFrame:
+                  weights: Mapping[str, str], totals: Mapping[str, str] | None = None) -> DataFrame:
     """Per row: for every ``out: weight`` pair, the sum of the weight over the
-    rows of its group strictly before it.
+    rows of its group strictly before it; for every ``out: value`` pair of
+    ``totals``, the sum of the value over its whole group.
 
-    Same level decomposition as :func:`prefix_weighted_sums`, but the per-level
-    offsets are joined back onto the rows (one join per coarser level on that
-    level's prefix key), for outputs that need a value per row.
+    Same level decomposition as :func:`prefix_weighted_sums`.  Offsets and totals
+    are handed down from level to level on the aggregated tables, so the rows are
+    joined once, on the finest prefix, whose partitions are bounded: neither a
+    large group nor a frequent value ever meets in one task.
     """
-    keys, order = list(keys), list(order)
+    keys, order, totals = list(keys), list(order), dict(totals or {})
     finest = keys + order[:-1]
     window = (Window.partitionBy(*finest).orderBy(order[-1])
               .rowsBetween(Window.unboundedPreceding, -1))
-    result = rows.select("*", *[F.coalesce(F.sum(w).over(window), F.lit(0)).alias(out)
-                                for out, w in weights.items()])
-    for depth in range(len(order) - 1):
-        part = keys + order[:depth]
-        level_key = part + [order[depth]]
-        level = rows.groupBy(*level_key).agg(*[F.sum(w).alias(f"_t_{out}") for out, w in weights.items()])
-        level_window = (Window.partitionBy(*part).orderBy(order[depth])
-                        .rowsBetween(Window.unboundedPreceding, -1))
-        level = level.select(*level_key, *[
-            F.coalesce(F.sum(f"_t_{out}").over(level_window), F.lit(0)).alias(f"_off_{out}")
-            for out in weights])
-        result = result.join(level, level_key, "inner")
-        for out in weights:
-            result = result.withColumn(out, F.col(out) + F.col(f"_off_{out}")).drop(f"_off_{out}")
-    return result
+    within = {out: F.coalesce(F.sum(w).over(window), F.lit(0)) for out, w in weights.items()}
+    if len(order) == 1:
+        whole = {out: F.sum(v).over(Window.partitionBy(*keys)) for out, v in totals.items()}
+        return rows.select("*", *[c.alias(out) for out, c in (within | whole).items()])
+    levels = _level_offsets(rows, keys, order[:-1], weights, totals)
+    return (rows.select("*", *[c.alias(out) for out, c in within.items()]).join(levels, finest, "inner")
+            .withColumns({out: F.col(out) + F.col(f"_off_{out}") for out in weights})
+            .drop(*[f"_off_{out}" for out in weights]))
+
+
+def _level_offsets(rows: DataFrame, keys: list[str], order: list[str], weights: Mapping[str, str],
+                   totals: Mapping[str, str]) -> DataFrame:
+    """Per distinct ``keys + order``: ``_off_<out>``, the sum of each weight over all rows of
+    the group before this prefix, and the group's totals."""
+    level = rows.groupBy(*keys, *order).agg(*[F.sum(w).alias(f"_t_{out}") for out, w in weights.items()],
+                                            *[F.sum(v).alias(f"_g_{out}") for out, v in totals.items()])
+    part = keys + order[:-1]
+    before = Window.partitionBy(*part).orderBy(order[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = {out: F.coalesce(F.sum(f"_t_{out}").over(before), F.lit(0)) for out in weights}
+    if len(order) == 1:
+        return level.select(*keys, *order, *[c.alias(f"_off_{out}") for out, c in offsets.items()],
+                            *[F.sum(f"_g_{out}").over(Window.partitionBy(*part)).alias(out) for out in totals])
+    own = level.select(*keys, *order, *[c.alias(f"_in_{out}") for out, c in offsets.items()])
+    coarser = _level_offsets(
+        level, keys, order[:-1], {out: f"_t_{out}" for out in weights}, {out: f"_g_{out}" for out in totals})
+    return own.join(coarser, part, "inner").select(
+        *keys, *order, *[(F.col(f"_in_{out}") + F.col(f"_off_{out}")).alias(f"_off_{out}") for out in weights], *totals)
 
 
 def ascending(c: Column) -> Column:

@@ -15,12 +15,6 @@ from pyspark.sql import functions as F
 from luxgrid.operators.ranking import prefix_before
 
 
-def positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "pos") -> DataFrame:
-    """0-based position of each row in ``order`` within its group (rows unique on keys+order)."""
-    ranked = prefix_before(rows.withColumn("_one", F.lit(1).cast("bigint")), keys, order, {out: "_one"})
-    return ranked.drop("_one")
-
-
 def cumulative_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                    out: str = "cumsum", leading_zero: bool = False) -> DataFrame:
     """Running sum of ``value`` in order; with ``leading_zero`` the sum before each row."""
@@ -38,9 +32,8 @@ def rotate_left_apply(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     """
     keys = list(keys)
     fn = fn or (lambda a, b: a - b)
-    ranked = positions(rows.select(*keys, *order, x, y), keys, order, "_pos")
-    sizes = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ranked.join(sizes, keys, "inner")
+    ones = rows.select(*keys, *order, x, y, F.lit(1).cast("bigint").alias("_one"))
+    ranked = prefix_before(ones, keys, order, {"_pos": "_one"}, {"_n": "_one"})
     nexts = ranked.select(*keys, ((F.col("_pos") - F.lit(1) + F.col("_n")) % F.col("_n")).alias("_pos"),
                           F.col(x).alias("_x_next"))
     paired = ranked.join(nexts, [*keys, "_pos"], "inner")

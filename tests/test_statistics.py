@@ -163,6 +163,17 @@ def test_prefix_sums_match_running_sums(spark):
         assert sums[g] == pytest.approx(want)
 
 
+def test_rows_meet_only_on_the_finest_prefix(spark, capsys):
+    """One group holds nearly all rows, many of them equal: no join may use the group or value alone."""
+    rows = spark.range(3000).selectExpr("if(id % 50 = 0, id, 7) AS g", "id % 3 AS hi", "id div 100 AS mid", "id AS lo")
+    ranked = prefix_before(rows.withColumn("one", F.lit(1)), ["g"], ["hi", "mid", "lo"], {"n": "one"}, {"all": "one"})
+    big = ranked.where("g = 7").orderBy("hi", "mid", "lo").collect()
+    assert [r.n for r in big] == list(range(len(big))) and {r["all"] for r in big} == {len(big)}
+    ranked.explain("formatted")
+    keys = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Left keys")]
+    assert len(keys) == 2 and "[3]" in keys[-1] and "[2]" in keys[0], keys
+
+
 def test_cumsum_and_rotation(spark):
     df = spark.createDataFrame([(1, i, float(i)) for i in range(1, 21)], "g int, i int, v double")
     got = [r.cumsum for r in cumulative_sum(df, ["g"], ["i"], "v").orderBy("i").collect()]
