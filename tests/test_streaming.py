@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from luxgrid.plans.growth import growth_by_zone
 from luxgrid.plans.inequality import gini_by_zone
-from luxgrid.sources.deliveries import clean_tile_table
+from luxgrid.sources.deliveries import LAYER_KEY, clean_tile_table
 from luxgrid.sources.tables import read_all_deliveries, read_table
+from luxgrid.sources.tilestore import TileStore, touched_folders
 from luxgrid.streaming.deliveries import gini_by_zone_stream, growth_by_zone_stream, tile_delivery_stream
 
 
@@ -75,3 +76,17 @@ def test_zone_streams_equal_batch_after_corrections(spark, small):
     assert np.allclose(got_h.growth.to_numpy(float), want_h.growth.to_numpy(float), rtol=1e-9, atol=1e-12,
                        equal_nan=True)
     assert os.path.isdir(f"{gini_state}/results")
+
+
+def test_merge_reads_only_touched_blocks(spark, small, tmp_path, capsys):
+    store = TileStore(spark, str(tmp_path / "store"))
+    deliveries = read_all_deliveries(spark, small)
+    store.upsert(deliveries.unionByName(deliveries.withColumn("tile_col", F.col("tile_col") + 1000)), "first")
+    keys = deliveries.where("layer = 'pop' AND year = 2013").select(*LAYER_KEY).distinct()
+    touched = store.current(keys)
+    assert touched.count() == keys.count()
+    files = store.stored_rows().where(touched_folders(keys)).select(F.input_file_name()).distinct().collect()
+    assert files and all("layer=pop/year=2013/block=0_0/" in f[0] for f in files)
+    touched.explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
+    assert sum("0_0" in line for line in scans) == 2    # the tiles and the delivered files
