@@ -3,8 +3,9 @@
 Texts are turned into templates: numbers, names and units become typed placeholders, all
 other words lose their case.  Windows of template words are hashed and joined with those
 of the benchmark.  Where a question's windows line up in a document, the values behind
-the placeholders are compared: a re-parameterised copy replaces each value by one other
-value throughout, a coincidence does not.
+the placeholders are compared: enough windows with the same values are a copy by
+themselves, and a re-parameterised copy replaces each value by one other value, which a
+coincidence does not.
 
 Everything is an SQL expression or a join; no Python runs on the executors.
 """
@@ -91,6 +92,19 @@ def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
         "benchmark-windows")
 
 
+def _differ(pair: Column) -> Column:
+    return pair["item"] != pair["doc"]
+
+
+def _consistent(found: Column, needed: Column) -> Column:
+    """Whether ``needed`` windows in a row give each value of the item one value in the text.
+    Values further away have no say, and two of the item's may become the same."""
+    def one_each(i: Column) -> Column:
+        return let(F.array_distinct(F.flatten(F.slice(found, i, needed)["pairs"])),
+                   lambda pairs: F.size(F.array_distinct(pairs["item"])) == F.size(pairs))
+    return F.exists(F.sequence(F.lit(1), F.greatest(F.size(found) - needed + 1, F.lit(1)).cast("int")), one_each)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, windows, reparameterised): the documents that hold a passage of a
     benchmark item, in its own words or with other values in its places.
@@ -106,15 +120,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # one group for each place where an item may stand in a text
     values = F.coalesce(F.zip_with("item_values", "values", lambda a, b: F.struct(a.alias("item"), b.alias("doc"))),
                         F.array().cast("array<struct<item:string,doc:string>>"))
-    places = (meeting.groupBy("doc_id", "row", "item_id", "needed", (F.col("at") - F.col("item_at")).alias("shift"))
+    places = (meeting.withColumn("pairs", values)
+              .groupBy("doc_id", "row", "item_id", "needed", (F.col("at") - F.col("item_at")).alias("shift"))
               .agg(F.count_distinct("item_at").alias("windows"),
-                   F.array_distinct(F.flatten(F.collect_set(values))).alias("values")))
-    one_to_one = ((F.size(F.array_distinct("values.item")) == F.size("values"))
-                  & (F.size(F.array_distinct("values.doc")) == F.size("values")))
-    changed = F.exists("values", lambda v: v["item"] != v["doc"])
-    return (places.where((F.col("windows") >= F.col("needed")) & one_to_one)
-            .groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"),
-                                              F.min(changed).alias("reparameterised")))
+                   F.count_distinct(F.when(~F.exists("pairs", _differ), F.col("item_at"))).alias("verbatim"),
+                   F.array_sort(F.collect_set(F.struct("item_at", "pairs"))).alias("found")))
+    copied = F.col("verbatim") >= F.col("needed")
+    return (places.where((F.col("windows") >= F.col("needed")) & (copied | _consistent(F.col("found"), F.col("needed"))))
+            .groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"), F.min(~copied).alias("reparameterised")))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -57,6 +57,14 @@ def test_benchmark_copies(spark, docs, texts):
     assert contaminated(docs([]), benchmark).count() == contaminated(docs(rows), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text, reparameterised", [
+    (QUESTION.replace("12 loaves", "17 loaves"), False),                    # the rest is verbatim
+    (QUESTION.replace("12", "40").replace("30", "40"), True)])              # two values became the same
+def test_uneven_copies(spark, docs, text, reparameterised):
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    assert [r.reparameterised for r in contaminated(docs([text]), benchmark).collect()] == [reparameterised]
+
+
 def test_likelihoods(docs, texts):
     rows = [t for i in range(40) for t in (f"the {'red green'.split()[i % 2]} fox met the {'red green'.split()[i % 2]} hen " * 30,
                                            texts[i % len(texts)])]
