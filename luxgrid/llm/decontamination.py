@@ -25,19 +25,24 @@ MIN_PLAIN = 4           # words in a window that are no placeholders
 BROADCAST_WINDOWS = 1_000_000   # a larger benchmark is joined by a shuffle
 
 # Placeholders are single characters of the private use area, in which no text has words.
-NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"
+# FIRST is a capital that may start a name or only a sentence; JOIN ties the parts of one number or name.
+NUMBER, NAME, UNIT, FIRST, JOIN = "\ue000", "\ue001", "\ue002", "\ue003", "\ue004"
+PLAIN, EITHER, VALUE = 0, 1, 2      # kinds of template words; EITHER stands for a FIRST
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml cl l s sec min h hr hours hour minutes minute seconds second days "
          "day weeks week months month years year km/h mph percent dollars dollar euros euro pounds pound cents cent "
          "meters meter metres metre kilometers kilometres miles mile inches inch feet foot grams kilograms liters "
          "litres gallons degrees")
 # A capital after a word, number or comma starts a name; one after a full stop may start any word.
 NAME_START = r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})"
-BETWEEN_WORDS = r"[^\p{L}\p{N}\uE000-\uE002]+"
+OTHER_CAPITAL = rf"(?<![\p{{L}}\p{{N}}{NAME}])(?=\p{{Lu}}\p{{Ll}})"
+BETWEEN_WORDS = r"[^\p{L}\p{N}\uE000-\uE004]+"
 
 
 def _marked(text: Column) -> Column:
-    """The text with a mark before every name."""
-    return F.regexp_replace(text, NAME_START, NAME)
+    """The text with a mark before every capitalised word; whole numbers and names of several words are one word."""
+    named = F.regexp_replace(F.regexp_replace(text, NAME_START, NAME), OTHER_CAPITAL, FIRST)
+    joined = F.regexp_replace(named, rf"([{NAME}{FIRST}][\p{{L}}\p{{N}}]++) (?={NAME})", f"$1{JOIN}")
+    return F.when(joined.rlike("[0-9][.,][0-9]"), F.regexp_replace(joined, "[.,](?<=[0-9].)(?=[0-9])", JOIN)).otherwise(joined)
 
 
 def _words(marked: Column) -> Column:
@@ -46,50 +51,84 @@ def _words(marked: Column) -> Column:
 
 def _template(marked: Column) -> Column:
     """The words of a marked text, with a placeholder for each name, number and unit."""
-    named = F.when(marked.contains(NAME), F.regexp_replace(marked, rf"{NAME}[\p{{L}}\p{{N}}]+", NAME)).otherwise(marked)
-    numbers = F.regexp_replace(F.lower(named), r"[0-9][\p{L}\p{N}]*", NUMBER)
+    names = F.regexp_replace(marked, rf"[{NAME}{FIRST}][\p{{L}}\p{{N}}]++{JOIN}[\p{{L}}\p{{N}}{NAME}{JOIN}]++", NAME)
+    named = F.regexp_replace(names, rf"([{NAME}{FIRST}])[\p{{L}}\p{{N}}]++", "$1")
+    numbers = F.regexp_replace(F.lower(named), rf"[0-9][\p{{L}}\p{{N}}{JOIN}]*", NUMBER)
     units = "|".join(sorted(UNITS.replace("/", " ").split(), key=len, reverse=True))
     return _words(let(numbers, lambda n: F.when(n.contains(NUMBER), F.regexp_replace(
         n, rf"(?<={NUMBER} )(?:{units})(?![\p{{L}}\p{{N}}])", UNIT)).otherwise(n)))
 
 
-def template_windows(texts: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep``, at, hash and values of every window of WINDOW template words.
-    ``values`` holds the words behind the placeholders, null in texts without any."""
-    slots = F.array(*map(F.lit, (NUMBER, NAME, UNIT)))
+def _parts(text: Column) -> Column:
+    """words (lower case), kinds and hashes of a text's template words."""
+    def of_marked(marked: Column) -> Column:
+        return let(_template(marked), lambda template: F.struct(
+            _words(F.translate(F.lower(marked), NAME + FIRST, "")).alias("words"),
+            F.transform(template, lambda t: F.when(t == FIRST, EITHER).when(t.isin(NUMBER, NAME, UNIT), VALUE)
+                        .otherwise(PLAIN)).alias("kinds"),
+            F.transform(template, lambda t: F.xxhash64(F.when(t == FIRST, NAME).otherwise(t))).alias("hashes")))
+    return let(_marked(F.coalesce(text.cast("string"), F.lit(""))), of_marked)
 
-    def values(words: Column, template: Column) -> Column:
-        pairs = F.zip_with(template, words, lambda t, w: F.when(F.array_contains(slots, t), F.lower(w)))
-        return F.filter(pairs, lambda v: v.isNotNull())
 
-    def windows(template: Column, hashes: Column, words: Column | None) -> Column:
+def _dense(kinds: Column) -> Column:
+    """Whether a window has too few plain words to tell a copy when the values differ."""
+    return (F.size(F.array_remove(kinds, VALUE)) < MIN_PLAIN) | (F.size(F.array_remove(F.array_remove(kinds, VALUE), EITHER)) < 2)
+
+
+def _hash(words: Column, kinds: Column, hashes: Column) -> Column:
+    """The hash of a window: of its template, or of its own words where it is dense."""
+    return F.when(_dense(kinds), F.xxhash64(words)).otherwise(F.xxhash64(hashes))
+
+
+def template_windows(texts: DataFrame, keep: list[str], sizes: list[int]) -> DataFrame:
+    """The columns ``keep``, at, hash and words of every window of each of ``sizes`` template words."""
+    def windows(parts: Column, size: int) -> Column:
         def window(i: Column) -> Column:
-            behind = F.lit(None).cast("array<string>") if words is None else values(
-                F.slice(words, i, WINDOW), F.slice(template, i, WINDOW))
-            return F.struct(F.xxhash64(F.slice(hashes, i, WINDOW)).alias("hash"), behind.alias("values"))
-        return F.transform(F.sequence(F.lit(1), F.size(template) - WINDOW + 1), window)
-
-    def of_text(marked: Column) -> Column:
-        return let(_template(marked), lambda template: let(F.transform(template, lambda t: F.xxhash64(t)), lambda hashes: (
-            F.when(F.size(template) < WINDOW, F.lit(None))
-            .when(F.arrays_overlap(template, slots), let(_words(marked), lambda words: windows(template, hashes, words)))
-            .otherwise(windows(template, hashes, None)))))
-
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+            return let(F.slice(parts["words"], i, size), lambda words: F.struct(
+                i.alias("at"), _hash(words, F.slice(parts["kinds"], i, size), F.slice(parts["hashes"], i, size)).alias("hash"),
+                words.alias("words")))
+        last = F.size(parts["words"]) - size + 1
+        return F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), window)).otherwise(
+            F.array().cast("array<struct<at:int,hash:bigint,words:array<string>>>"))
+
+    found = let(_parts(F.col("text")), lambda parts: F.concat(*[windows(parts, size) for size in sizes]))
     # the outer form asks for the windows only once; texts too short for one drop out after it
-    return (texts.select(*keep, F.posexplode_outer(let(_marked(text), of_text)).alias("at", "w")).where("w is not null")
-            .select(*keep, "at", "w.hash", "w.values"))
+    return texts.select(*keep, F.explode_outer(found).alias("w")).where("w is not null").select(*keep, "w.*")
 
 
 def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of the benchmark with enough plain words, and how many each item needs."""
-    windows = template_windows(benchmark.select("item_id", "text").distinct(), ["item_id"])
-    plain = windows.where(F.coalesce(F.size("values"), F.lit(0)) <= WINDOW - MIN_PLAIN)
-    needed = plain.groupBy("item_id").agg(
-        F.least(F.count("*"), F.lit(PASSAGE_WORDS - WINDOW + 1)).alias("needed"))
-    return staged(plain.join(needed, "item_id").select(
-        "item_id", "needed", "hash", F.col("at").alias("item_at"), F.col("values").alias("item_values")),
-        "benchmark-windows")
+    """Windows of the benchmark, and how many each item needs: ``needed`` with the same values,
+    ``needed_changed`` with others.
+
+    The first word of a sentence may stand within one elsewhere, so a window also has the
+    hashes it gets when such a word changes its case."""
+    def forms(words: Column, kinds: Column, hashes: Column) -> Column:
+        own = F.transform(words, lambda w: F.xxhash64(w))
+
+        def turned(at: Column) -> Column:
+            """The window with the case of the word at ``at`` changed, or of all first words if that is -1."""
+            def swaps(i: Column) -> Column:
+                return (i == at) | ((at == -1) & (F.get(kinds, i) == EITHER))
+            new_kinds = F.transform(kinds, lambda k, i: F.when(swaps(i) & (k != VALUE), EITHER - k).otherwise(k))
+            new_hashes = F.transform(hashes, lambda h, i: F.when(~swaps(i) | (F.get(kinds, i) == VALUE), h)
+                                     .when(F.get(kinds, i) == EITHER, F.get(own, i)).otherwise(F.xxhash64(F.lit(NAME))))
+            return _hash(words, new_kinds, new_hashes)
+        return F.array_distinct(F.concat(F.array(_hash(words, kinds, hashes)),
+                                         F.transform(F.sequence(F.lit(-1), F.size(words) - 1), turned)))
+
+    parts = staged(benchmark.select("item_id", "text").distinct().select("item_id", _parts(F.col("text")).alias("p"))
+                   .select("item_id", "p.*").where(F.size("words") >= WINDOW), "benchmark-words")
+    size = F.least(F.size("words"), F.lit(WINDOW))
+    cut = F.transform(F.sequence(F.lit(1), F.size("words") - size + 1), lambda i: F.struct(
+        i.alias("item_at"), *[F.slice(c, i, size).alias(c) for c in ("words", "kinds", "hashes")]))
+    most = F.lit(PASSAGE_WORDS - WINDOW + 1)
+    windows = parts.select("item_id", F.xxhash64("words").alias("item_text"), cut.alias("cut")).select(
+        "item_id", "item_text", F.least(F.size(F.filter("cut", lambda w: ~_dense(w["kinds"]))), most).alias("needed"),
+        F.least(F.size(F.filter("cut", lambda w: ~_dense(w["kinds"]))), most).alias("needed_changed"),
+        F.explode("cut").alias("w")).select("*", "w.*").where(~_dense(F.col("kinds")))
+    return staged(windows.select(
+        "item_id", "item_text", "needed", "needed_changed", "item_at", F.col("words").alias("item_words"), "kinds",
+        F.explode(forms(F.col("words"), F.col("kinds"), F.col("hashes"))).alias("hash")), "benchmark-windows")
 
 
 def _differ(pair: Column) -> Column:
@@ -109,24 +148,29 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, windows, reparameterised): the documents that hold a passage of a
     benchmark item, in its own words or with other values in its places.
 
-    A null text has no windows.  Texts and items of fewer than WINDOW words are too short
-    to tell and never match.  Rows without a doc_id are reported as such; repeated rows and
-    items count once.  An empty table on either side gives an empty table."""
+    Items of fewer than WINDOW words are not searched.  A null text matches nothing.  Rows without a doc_id are
+    reported as such; repeated rows and items count once.  An empty table on either side
+    gives an empty table."""
     items = _benchmark_windows(benchmark)
     small = items.count() <= BROADCAST_WINDOWS
+    sizes = sorted({WINDOW, *[r[0] for r in items.select(F.size("item_words")).distinct().collect()]})
     windows = template_windows(docs.select("doc_id", F.col("text"), F.monotonically_increasing_id().alias("row")),
-                               ["doc_id", "row"])
+                               ["doc_id", "row"], sizes)
     meeting = windows.join(F.broadcast(items) if small else items, "hash")
     # one group for each place where an item may stand in a text
-    values = F.coalesce(F.zip_with("item_values", "values", lambda a, b: F.struct(a.alias("item"), b.alias("doc"))),
-                        F.array().cast("array<struct<item:string,doc:string>>"))
-    places = (meeting.withColumn("pairs", values)
-              .groupBy("doc_id", "row", "item_id", "needed", (F.col("at") - F.col("item_at")).alias("shift"))
+    pairs = F.zip_with("item_words", "words", lambda a, b: F.struct(a.alias("item"), b.alias("doc")))
+    values = F.filter(pairs, lambda p, i: F.get("kinds", i) != PLAIN)
+    same_plain = ~F.exists(F.filter(pairs, lambda p, i: F.get("kinds", i) == PLAIN), _differ)
+    same = ~F.exists("pairs", _differ)
+    places = (meeting.where(same_plain).withColumn("pairs", values)
+              .groupBy("doc_id", "row", "item_id", "item_text", "needed", "needed_changed", (F.col("at") - F.col("item_at")).alias("shift"))
               .agg(F.count_distinct("item_at").alias("windows"),
-                   F.count_distinct(F.when(~F.exists("pairs", _differ), F.col("item_at"))).alias("verbatim"),
+                   F.count_distinct(F.when(same, F.col("item_at"))).alias("verbatim"),
                    F.array_sort(F.collect_set(F.struct("item_at", "pairs"))).alias("found")))
     copied = F.col("verbatim") >= F.col("needed")
-    return (places.where((F.col("windows") >= F.col("needed")) & (copied | _consistent(F.col("found"), F.col("needed"))))
+    changed = ((F.col("needed_changed") > 0) & (F.col("windows") >= F.col("needed_changed"))
+               & _consistent(F.col("found"), F.col("needed_changed")))
+    return (places.where(copied | changed)
             .groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"), F.min(~copied).alias("reparameterised")))
 
 

@@ -65,6 +65,20 @@ def test_uneven_copies(spark, docs, text, reparameterised):
     assert [r.reparameterised for r in contaminated(docs([text]), benchmark).collect()] == [reparameterised]
 
 
+APPLES = "Tom has 12 apples. Tom buys 5 more apples. Tom eats 3 of them. How many apples are left?"
+PRICES = "The shop sold lamps for 900 euros in spring, then for 800 euros in summer and for 600 euros in autumn, so what was the mean price"
+
+
+@pytest.mark.parametrize("item, text, reparameterised", [
+    (APPLES, APPLES.replace("Tom", "Mia"), True),
+    (APPLES, APPLES.replace("Tom", "Mia Berg"), True),
+    (APPLES, "so " + APPLES.replace(". How", ", how"), False),
+    (PRICES, PRICES.replace("900", "1,200").replace("800", "1,500").replace("600", "2.5"), True)])
+def test_values_of_any_length(spark, docs, item, text, reparameterised):
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.reparameterised for r in contaminated(docs([text]), benchmark).collect()] == [reparameterised]
+
+
 def test_likelihoods(docs, texts):
     rows = [t for i in range(40) for t in (f"the {'red green'.split()[i % 2]} fox met the {'red green'.split()[i % 2]} hen " * 30,
                                            texts[i % len(texts)])]
