@@ -33,14 +33,16 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml cl l s sec min h hr hours ho
          "meters meter metres metre kilometers kilometres miles mile inches inch feet foot grams kilograms liters "
          "litres gallons degrees")
 # A capital after a word, number or comma starts a name; one after a full stop may start any word.
-NAME_START = r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})"
-OTHER_CAPITAL = rf"(?<![\p{{L}}\p{{N}}{NAME}])(?=\p{{Lu}}\p{{Ll}})"
+NAME_START = r" (?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;] )"
+OTHER_CAPITAL = rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}{NAME}])"
+# Kinds in a row without which no window of a text is dense; most texts need no closer look.
+MAYBE_DENSE = rf"{VALUE}(?:[01]{{0,{MIN_PLAIN - 1}}}{VALUE}){{{WINDOW - MIN_PLAIN}}}|[12]{{{WINDOW // 2}}}"
 BETWEEN_WORDS = r"[^\p{L}\p{N}\uE000-\uE004]+"
 
 
 def _marked(text: Column) -> Column:
     """The text with a mark before every capitalised word; whole numbers and names of several words are one word."""
-    named = F.regexp_replace(F.regexp_replace(text, NAME_START, NAME), OTHER_CAPITAL, FIRST)
+    named = F.regexp_replace(F.regexp_replace(text, NAME_START, " " + NAME), OTHER_CAPITAL, FIRST)
     joined = F.regexp_replace(named, rf"([{NAME}{FIRST}][\p{{L}}\p{{N}}]++) (?={NAME})", f"$1{JOIN}")
     return F.when(joined.rlike("[0-9][.,][0-9]"), F.regexp_replace(joined, "[.,](?<=[0-9].)(?=[0-9])", JOIN)).otherwise(joined)
 
@@ -63,7 +65,7 @@ def _parts(text: Column) -> Column:
     """words (lower case), kinds and hashes of a text's template words."""
     def of_marked(marked: Column) -> Column:
         return let(_template(marked), lambda template: F.struct(
-            _words(F.translate(F.lower(marked), NAME + FIRST, "")).alias("words"),
+            _words(F.replace(F.replace(F.lower(marked), F.lit(NAME), F.lit("")), F.lit(FIRST), F.lit(""))).alias("words"),
             F.transform(template, lambda t: F.when(t == FIRST, EITHER).when(t.isin(NUMBER, NAME, UNIT), VALUE)
                         .otherwise(PLAIN)).alias("kinds"),
             F.transform(template, lambda t: F.xxhash64(F.when(t == FIRST, NAME).otherwise(t))).alias("hashes")))
@@ -81,15 +83,18 @@ def _hash(words: Column, kinds: Column, hashes: Column) -> Column:
 
 
 def template_windows(texts: DataFrame, keep: list[str], sizes: list[int]) -> DataFrame:
-    """The columns ``keep``, at, hash and words of every window of each of ``sizes`` template words."""
+    """The columns ``keep``, at and hash of every window of each of ``sizes`` template words."""
     def windows(parts: Column, size: int) -> Column:
-        def window(i: Column) -> Column:
-            return let(F.slice(parts["words"], i, size), lambda words: F.struct(
-                i.alias("at"), _hash(words, F.slice(parts["kinds"], i, size), F.slice(parts["hashes"], i, size)).alias("hash"),
-                words.alias("words")))
+        def window(i: Column, dense: bool) -> Column:
+            words, kinds, hashes = (F.slice(parts[c], i, size) for c in ("words", "kinds", "hashes"))
+            return F.struct(i.alias("at"), (_hash(words, kinds, hashes) if dense else F.xxhash64(hashes)).alias("hash"))
         last = F.size(parts["words"]) - size + 1
-        return F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), window)).otherwise(
-            F.array().cast("array<struct<at:int,hash:bigint,words:array<string>>>"))
+        starts = F.when(last > 0, F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+        closer = F.transform(starts, lambda i: window(i, True))
+        if size < WINDOW:
+            return closer
+        return F.when(F.array_join(parts["kinds"].cast("array<string>"), "").rlike(MAYBE_DENSE), closer).otherwise(
+            F.transform(starts, lambda i: window(i, False)))
 
     found = let(_parts(F.col("text")), lambda parts: F.concat(*[windows(parts, size) for size in sizes]))
     # the outer form asks for the windows only once; texts too short for one drop out after it
@@ -98,7 +103,7 @@ def template_windows(texts: DataFrame, keep: list[str], sizes: list[int]) -> Dat
 
 def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Windows of the benchmark, and how many each item needs: ``needed`` with the same values,
-    ``needed_changed`` with others.
+    ``needed_changed`` with others.  An item shorter than a window is one window.
 
     The first word of a sentence may stand within one elsewhere, so a window also has the
     hashes it gets when such a word changes its case."""
@@ -117,15 +122,15 @@ def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
                                          F.transform(F.sequence(F.lit(-1), F.size(words) - 1), turned)))
 
     parts = staged(benchmark.select("item_id", "text").distinct().select("item_id", _parts(F.col("text")).alias("p"))
-                   .select("item_id", "p.*").where(F.size("words") >= WINDOW), "benchmark-words")
+                   .select("item_id", "p.*").where(F.size("words") > 0), "benchmark-words")
     size = F.least(F.size("words"), F.lit(WINDOW))
     cut = F.transform(F.sequence(F.lit(1), F.size("words") - size + 1), lambda i: F.struct(
         i.alias("item_at"), *[F.slice(c, i, size).alias(c) for c in ("words", "kinds", "hashes")]))
     most = F.lit(PASSAGE_WORDS - WINDOW + 1)
     windows = parts.select("item_id", F.xxhash64("words").alias("item_text"), cut.alias("cut")).select(
-        "item_id", "item_text", F.least(F.size(F.filter("cut", lambda w: ~_dense(w["kinds"]))), most).alias("needed"),
+        "item_id", "item_text", F.least(F.size("cut"), most).alias("needed"),
         F.least(F.size(F.filter("cut", lambda w: ~_dense(w["kinds"]))), most).alias("needed_changed"),
-        F.explode("cut").alias("w")).select("*", "w.*").where(~_dense(F.col("kinds")))
+        F.explode("cut").alias("w")).select("*", "w.*")
     return staged(windows.select(
         "item_id", "item_text", "needed", "needed_changed", "item_at", F.col("words").alias("item_words"), "kinds",
         F.explode(forms(F.col("words"), F.col("kinds"), F.col("hashes"))).alias("hash")), "benchmark-windows")
@@ -148,15 +153,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, windows, reparameterised): the documents that hold a passage of a
     benchmark item, in its own words or with other values in its places.
 
-    Items of fewer than WINDOW words are not searched.  A null text matches nothing.  Rows without a doc_id are
+    An item of fewer than WINDOW words must stand in a text as a whole, so an item of one
+    common word is found in many.  A null text matches nothing.  Rows without a doc_id are
     reported as such; repeated rows and items count once.  An empty table on either side
     gives an empty table."""
     items = _benchmark_windows(benchmark)
     small = items.count() <= BROADCAST_WINDOWS
     sizes = sorted({WINDOW, *[r[0] for r in items.select(F.size("item_words")).distinct().collect()]})
-    windows = template_windows(docs.select("doc_id", F.col("text"), F.monotonically_increasing_id().alias("row")),
-                               ["doc_id", "row"], sizes)
-    meeting = windows.join(F.broadcast(items) if small else items, "hash")
+    texts = docs.select("doc_id", F.col("text"), F.xxhash64("doc_id", "text").alias("row"))
+    windows = template_windows(texts, ["doc_id", "row"], sizes)
+    hits = staged(windows.join(F.broadcast(items) if small else items, "hash"), "benchmark-hits")
+    # few texts have hits, so only theirs are read again for the words behind the placeholders
+    words = (texts.join(hits.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
+             .select("row", _parts(F.col("text"))["words"].alias("text_words")))
+    meeting = hits.join(words, "row").withColumn("words", F.slice("text_words", F.col("at"), F.size("item_words")))
     # one group for each place where an item may stand in a text
     pairs = F.zip_with("item_words", "words", lambda a, b: F.struct(a.alias("item"), b.alias("doc")))
     values = F.filter(pairs, lambda p, i: F.get("kinds", i) != PLAIN)

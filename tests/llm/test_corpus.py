@@ -79,6 +79,13 @@ def test_values_of_any_length(spark, docs, item, text, reparameterised):
     assert [r.reparameterised for r in contaminated(docs([text]), benchmark).collect()] == [reparameterised]
 
 
+def test_short_and_dense_items(spark, docs):
+    items = ["Who wrote this old play?", "Add 3 4 5 6 7 8 9 10 11 12 13"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = [f"We ask: {items[0]} Nobody knows.", f"Now. {items[1]}.", "Add 2 4 6 8 1 3 5 7 9 12 14", "Who wrote this new play?"]
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs(rows), benchmark).collect()} == {(0, 0), (1, 1)}
+
+
 def test_likelihoods(docs, texts):
     rows = [t for i in range(40) for t in (f"the {'red green'.split()[i % 2]} fox met the {'red green'.split()[i % 2]} hen " * 30,
                                            texts[i % len(texts)])]
