@@ -1,8 +1,8 @@
 """License notices in texts by an exact set-similarity join with notice templates.
 
 A text is cut into blocks of words that overlap by half, so every notice of up to half
-a block lies whole in one of them.  A block matches a template when it holds at least
-the threshold share of the template's words.  The join is exact but looks at few
+a block lies whole in one of them; the longer a template, the longer its blocks.  A block
+matches a template when it holds at least the threshold share of the template's words.  The join is exact but looks at few
 blocks: words are ordered by their frequency in the corpus, rarest first, and only
 blocks that share one of a template's first words can reach the threshold (prefix
 filter), only blocks with enough words at all (length filter), and only where the words
@@ -22,7 +22,7 @@ from luxgrid.llm.tables import packed, read_text_table
 
 # Phrases that name a license wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-# Openings of common license notices and the label of each.
+# Paragraphs of common license notices and the label of each.
 TEMPLATES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "licensed under the apache license version 2 0 you may not use this file except in compliance": "apache",
@@ -31,9 +31,44 @@ TEMPLATES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "permission to use copy modify and or distribute this software for any purpose with or without fee": "isc",
     "this work is licensed under a creative commons attribution international license": "cc-by",
+    "to deal in the software without restriction including without limitation the rights to use copy modify merge publish "
+    "distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do "
+    "so": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+    "software": "mit",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the "
+    "warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or "
+    "copyright holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise "
+    "arising from out of or in connection with the software or the use or other dealings in the software": "mit",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as "
+    "is basis without warranties or conditions of any kind either express or implied": "apache",
+    "see the license for the specific language governing permissions and limitations under the license": "apache",
+    "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty "
+    "of merchantability or fitness for a particular purpose": "gpl",
+    "you should have received a copy of the gnu general public license along with this program": "gpl",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following "
+    "disclaimer": "bsd",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
+    "disclaimer in the documentation and or other materials provided with the distribution": "bsd",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission": "bsd",
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties including "
+    "but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed": "bsd",
+    "if a copy of the mpl was not distributed with this file you can obtain one at": "mpl",
+    "the software is provided as is and the author disclaims all warranties with regard to this software including all implied "
+    "warranties of merchantability and fitness in no event shall the author be liable for any special direct indirect or "
+    "consequential damages": "isc",
 }
+# Short notices, whose words must stand in a row, and their labels.  CC BY with a restriction has the label of CC BY too.
+NOTICES = [
+    *[(notice, "cc-by") for notice in ("licensed under cc by", "cc by 4 0", "cc by 3 0", "cc by 2 0")],
+    *[(f"cc by {more}", label) for more in ("nc", "sa", "nd") for label in ("cc-by", f"cc-by-{more}")],
+    ("cc0", "cc0"), ("licensed under mit", "mit"), ("licensed under apache", "apache"), ("licensed under gpl", "gpl"),
+    ("gnu gpl", "gpl"), ("bsd license", "bsd"), ("isc license", "isc"), ("mozilla public license", "mpl"),
+    *[(f"spdx license identifier {name}", name) for name in ("mit", "apache", "gpl", "bsd", "mpl", "isc")],
+]
 THRESHOLD = 0.8
-STEP_WORDS = 24     # blocks are twice as long; no template may have more words than this
+ROOM = 1.5          # words from one block to the next for each word of a template; blocks are twice as long
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 HITS = "array<struct<at:int,word:string>>"
 
@@ -64,30 +99,41 @@ def template_words(docs: DataFrame, keep: list[str], vocabulary: list[str]) -> D
     return packed(docs, keep).select("doc", "row", let(words, places).alias("found")).select("doc", "row", "found.*")
 
 
-def matching_blocks(found: DataFrame, templates: dict[str, str], threshold: float) -> DataFrame:
-    """(row, block, label, share) of every block that holds at least ``threshold`` of a template's words."""
-    hits = found.select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
-    counts = {r["word"]: r["uses"] for r in hits.groupBy("word").agg(F.count("*").alias("uses")).collect()}
-    vocabulary = sorted({w for t in templates for w in t.split()}, key=lambda w: (counts.get(w, 0), w))
+def _step(template: str) -> int:
+    """Words from one block to the next: a power of two, so that templates share blocks."""
+    return 1 << math.ceil(math.log2(ROOM * len(template.split())))
+
+
+def matching_blocks(found: DataFrame, templates: list[tuple[str, str, float]]) -> DataFrame:
+    """(row, block, label, share) of every block that holds enough of a template's words;
+    ``templates`` has the text, the label and the least share of each."""
+    counts = {r["word"]: r["uses"] for r in found.select(F.explode("hits.word").alias("word"))
+              .groupBy("word").agg(F.count("*").alias("uses")).collect()}
+    vocabulary = sorted({w for t, *_ in templates for w in t.split()}, key=lambda w: (counts.get(w, 0), w))
     order = {word: i for i, word in enumerate(vocabulary)}
     spark = found.sparkSession
-    sets = [(label, sorted({order[w] for w in text.split()})) for text, label in templates.items()]
-    needed = [math.ceil(threshold * len(ranks) - 1e-9) for _, ranks in sets]
-    prefixes = [(t, i, rank, len(ranks), need, ranks, label) for t, ((label, ranks), need) in enumerate(zip(sets, needed))
-                for i, rank in enumerate(ranks[:len(ranks) - need + 1])]
+    prefixes = []
+    for t, (text, label, least) in enumerate(templates):
+        ranks = sorted({order[w] for w in text.split()})
+        need = math.ceil(least * len(ranks) - 1e-9)
+        prefixes += [(t, i, rank, len(ranks), need, ranks, label, _step(text))
+                     for i, rank in enumerate(ranks[:len(ranks) - need + 1])]
     prefix = F.broadcast(spark.createDataFrame(
-        prefixes, "template int, t_at int, rank int, size int, need int, ranks array<int>, label string"))
-    ranked = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    step = F.floor(F.col("at") / STEP_WORDS)
+        prefixes, "template int, t_at int, rank int, size int, need int, ranks array<int>, label string, step int"))
+    ranked = F.broadcast(spark.createDataFrame(
+        sorted({(w, order[w], _step(t)) for t, *_ in templates for w in t.split()}), "word string, rank int, step int"))
     leading = sorted({rank for _, _, rank, *_ in prefixes})
-    blocks = (hits.where(F.col("word").isin(vocabulary))
-              .select("row", ranked[F.col("word")].alias("rank"), F.explode(F.array(step - 1, step)).alias("block"))
-              .groupBy("row", "block").agg(F.array_sort(F.collect_set("rank")).alias("words"))
-              .where((F.size("words") >= min(needed)) & F.arrays_overlap("words", F.array(*map(F.lit, leading)))))
+    first_words = F.array(*[F.lit(vocabulary[rank]) for rank in leading])
+    step = F.floor(F.col("at") / F.col("step"))
+    blocks = (found.where(F.arrays_overlap("hits.word", first_words)).select("row", F.explode("hits").alias("hit"))
+              .select("row", "hit.*").join(ranked, "word")
+              .select("row", "step", "rank", F.explode(F.array(step - 1, step)).alias("block"))
+              .groupBy("row", "step", "block").agg(F.array_sort(F.collect_set("rank")).alias("words"))
+              .where(F.arrays_overlap("words", F.array(*map(F.lit, leading)))))
     after = F.least(F.col("size") - F.col("t_at"), F.size("words") - F.col("b_at"))
     before = F.least(F.col("t_at"), F.col("b_at"))
     shared = F.size(F.array_intersect("words", "ranks"))
-    return (blocks.select("*", F.posexplode("words").alias("b_at", "rank")).join(prefix, "rank")
+    return (blocks.select("*", F.posexplode("words").alias("b_at", "rank")).join(prefix, ["step", "rank"])
             .where((F.size("words") >= F.col("need")) & (before + after >= F.col("need")))
             .where(shared >= F.col("need"))
             .groupBy("row", "block", "template", "label").agg(F.max(shared / F.col("size")).alias("share")))
@@ -96,25 +142,30 @@ def matching_blocks(found: DataFrame, templates: dict[str, str], threshold: floa
 def scan_licenses(docs: DataFrame, keep: list[str], templates: dict[str, str] | None = None,
                   threshold: float = THRESHOLD) -> DataFrame:
     """Per row of ``docs``: doc (a struct of the columns ``keep``), n_words, places (first words of
-    all license phrases), phrase_labels, labels (phrases and templates) and score: 1 where
-    a phrase stands, else the largest share of a template that one block holds.
+    all license phrases), phrase_labels, labels (phrases, short notices and templates) and score: 1
+    where a phrase or short notice stands, else the largest share of a template that one block holds.
 
     A null or empty text has no words, no labels and score 0.  Rows are told apart by a
     number given when they are first written, so repeated or null ids do no harm.  An
     empty table gives an empty table."""
+    notices = NOTICES if templates is None else []
     templates = TEMPLATES if templates is None else templates
-    if any(len(t.split()) > STEP_WORDS for t in templates):
-        raise ValueError(f"templates may have at most {STEP_WORDS} words")
-    vocabulary = sorted({w for text in [*PHRASES, *templates] for w in text.split()})
+    wanted = [(text, label, threshold) for text, label in templates.items()]
+    vocabulary = sorted({w for text in [*PHRASES, *templates, *dict(notices)] for w in text.split()})
     found = staged(template_words(docs, keep, vocabulary), "license-words")
-    best = matching_blocks(found, templates, threshold).groupBy("row").agg(
+    best = matching_blocks(found, wanted).groupBy("row").agg(
         F.max("share").alias("share"), F.collect_set("label").alias("matched"))
     places = {label: _phrase_places(F.col("hits"), phrase) for phrase, label in PHRASES.items()}
     named = F.array_compact(F.array(*[F.when(F.size(p) > 0, F.lit(label)) for label, p in places.items()]))
-    out = (found.join(best, "row", "left").withColumn("places", F.array_sort(F.concat(*places.values())))
+    noticed = F.array_compact(F.array(F.lit(None).cast("string"), *[
+        F.when(F.array_contains("hits.word", notice.split()[-1]) & (F.size(_phrase_places(F.col("hits"), notice)) > 0), label)
+        for notice, label in notices]))
+    out = (found.withColumn("noticed", noticed).join(best, "row", "left")
+           .withColumn("places", F.array_sort(F.concat(*places.values())))
            .withColumn("phrase_labels", F.array_sort(named)))
-    labels = F.array_sort(F.array_union("phrase_labels", F.coalesce("matched", F.array().cast("array<string>"))))
-    score = F.when(F.size("places") > 0, F.lit(1.0)).otherwise(F.coalesce("share", F.lit(0.0)))
+    labels = F.array_sort(F.array_union(F.array_union("phrase_labels", "noticed"),
+                                      F.coalesce("matched", F.array().cast("array<string>"))))
+    score = F.when((F.size("places") > 0) | (F.size("noticed") > 0), F.lit(1.0)).otherwise(F.coalesce("share", F.lit(0.0)))
     return out.select("doc", "n_words", "places", "phrase_labels", labels.alias("labels"), score.alias("score"))
 
 
