@@ -4,7 +4,7 @@ Direct identifiers (e-mail and IP addresses, card and phone numbers) are found b
 pattern and checked by rule.  Words that stand near an identifier are then judged by
 information theory: over the whole corpus, the pointwise mutual information of a word
 and an identifier says how much of the identifier's information content the word
-reveals.  A word that gives away too much is removed along with the identifier.
+reveals.  A word that gives away too much is removed wherever it stands, in all texts.
 
 Everything is an SQL expression or a join; no Python runs on the executors.
 """
@@ -103,24 +103,37 @@ def _disclosing(docs: DataFrame, found: DataFrame, near: DataFrame) -> DataFrame
                   "disclosing-terms")
 
 
+def _terms_of_rows(found: DataFrame, text: Column, disclosing: DataFrame) -> DataFrame:
+    """(row, pattern): for every text with disclosing words, a pattern that finds them all."""
+    words = found.select("row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))).alias("term"))
+    own = F.array_join(F.array_sort(F.collect_set("term")), "|")
+    return staged(words.join(disclosing.select("term").distinct(), "term").groupBy("row").agg(
+        F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), own, F.lit(r")(?!\p{L})")).alias("pattern")), "disclosing-places")
+
+
 def locate_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Per row of ``docs``: doc (a struct of the columns ``keep``), identifiers (the spans
-    of direct ones) and spans (these and the disclosing words), sorted by start.
+    of direct ones) and spans (these and the disclosing words outside them, wherever they
+    stand), sorted by start.
 
     A null text counts as empty and has no spans.  Rows are told apart by a number given
     when they are first written, so repeated or null ids do no harm.  An empty table
     gives an empty table."""
     located = let(identifiers(F.col("text")), lambda spans: F.struct(
         spans.alias("spans"), F.when(F.size(spans) > 0, _words_near(F.col("text"), spans)).alias("near")))
-    found = staged(packed(docs, keep).select("doc", "row", located.alias("located")).select("doc", "row", "located.*"),
-                   "personal-data")
+    kept = "text" in keep
+    own = [] if kept else ["text"]      # the texts are needed again
+    found = staged(packed(docs, keep).select("doc", "row", "text", located.alias("located"))
+                   .select("doc", "row", *own, "located.*"), "personal-data")
+    text = F.coalesce(F.col("doc.text").cast("string"), F.lit("")) if kept else F.col("text")
     near = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
     disclosing = _disclosing(docs, found, near)
-    term = F.struct(F.col("start"), F.lit(len(KINDS)).alias("rank"), F.col("end"), F.lit(TERM).alias("kind"), "value")
-    extra = near.join(disclosing, ["entity", "term"]).groupBy("row").agg(F.collect_set(term).alias("extra"))
-    return found.join(extra, "row", "left").select(
-        "doc", F.col("spans").alias("identifiers"),
-        F.array_sort(F.concat("spans", F.coalesce("extra", F.array().cast(SPANS)))).alias("spans"))
+    places = _terms_of_rows(found, text, disclosing)
+    outside = F.filter(as_spans(matches(text, F.col("pattern")), len(KINDS), TERM), lambda t: ~F.exists(
+        "spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    extra = F.when(F.col("pattern").isNotNull(), outside).otherwise(F.array().cast(SPANS))
+    return found.join(places, "row", "left").select(
+        "doc", F.col("spans").alias("identifiers"), F.array_sort(F.concat("spans", extra)).alias("spans"))
 
 
 def sanitised(docs: DataFrame) -> DataFrame:

@@ -25,11 +25,13 @@ def ascii_lower(text: Column) -> Column:
                    .otherwise(text))
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """Leftmost non-overlapping matches with their offsets in code points, end exclusive.
 
     The pattern must not match the empty string.  The text between matches gives the
     distance from one to the next."""
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+
     def pieces(found: Column) -> Column:
         return F.zip_with(F.split(text, pattern), found,
                           lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
@@ -41,7 +43,7 @@ def matches(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(done["placed"], F.array(match)).alias("placed"))
 
     nothing = F.array().cast(MATCHES)
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(
+    return let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: F.when(
         F.size(found) > 0,
         F.aggregate(F.filter(pieces(found), lambda p: p["value"].isNotNull()),
                     F.struct(F.lit(0).alias("at"), nothing.alias("placed")), place, lambda done: done["placed"])
