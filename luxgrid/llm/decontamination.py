@@ -173,7 +173,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     same_plain = ~F.exists(F.filter(pairs, lambda p, i: F.get("kinds", i) == PLAIN), _differ)
     same = ~F.exists("pairs", _differ)
     places = (meeting.where(same_plain).withColumn("pairs", values)
-              .groupBy("doc_id", "row", "item_id", "item_text", "needed", "needed_changed", (F.col("at") - F.col("item_at")).alias("shift"))
+              .groupBy("doc_id", "row", "item_id", "item_text", "needed", "needed_changed",
+                       (F.col("at") - F.col("item_at")).alias("shift"))
               .agg(F.count_distinct("item_at").alias("windows"),
                    F.count_distinct(F.when(same, F.col("item_at"))).alias("verbatim"),
                    F.array_sort(F.collect_set(F.struct("item_at", "pairs"))).alias("found")))

@@ -29,7 +29,7 @@ BYTE_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})(?:\.|$)){4}$"
 WORD = r"(?<!\p{L})\p{L}{3,}(?!\p{L})"
 
 CONTEXT_CHARS = 64      # code points on either side of an identifier in which words count as near
-MIN_CONTEXTS = 3        # different surroundings in which a word and an identifier must have met
+DOUBT = 0.455           # squared z of a one-sided 75 % bound: few different surroundings say less
 DISCLOSED_SHARE = 0.9   # share of an identifier's information content that a word may not reach
 
 
@@ -87,17 +87,22 @@ def _words_near(text: Column, spans: Column) -> Column:
 
 def _disclosing(docs: DataFrame, found: DataFrame, near: DataFrame) -> DataFrame:
     """(entity, term): words whose mutual information with an identifier reaches the
-    threshold share of its information content, over the whole corpus."""
+    threshold share of its information content, over the whole corpus.
+
+    The share of a word's uses that stand near the identifier is estimated from below, by
+    the number of different surroundings, so copies of one text are no further evidence."""
     pairs = staged(near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"),
-                                                      F.count("*").alias("together"))
-                   .where(F.col("contexts") >= MIN_CONTEXTS), "term-pairs")
+                                                      F.count("*").alias("together")),
+                   "term-pairs")
     words = docs.select(F.explode(F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(WORD), F.lit(0))).alias("term"))
-    terms = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("uses"))
+    # counted before the join, so that a frequent word is one row of each task
+    terms = words.groupBy("term").agg(F.count("*").alias("uses"))
     mentions = (found.select("row", F.explode("spans").alias("s")).select("row", F.col("s.value").alias("entity"))
                 .distinct().join(pairs.select("entity").distinct(), "entity")
                 .groupBy("entity").agg(F.count("*").alias("rows")))
     content = -F.log2(F.col("rows") / F.lit(float(max(1, found.count()))))
-    revealed = content + F.log2(F.least(F.lit(1.0), F.col("together") / F.col("uses")))
+    share = F.least(F.lit(1.0), F.col("together") / F.col("uses")) * F.col("contexts") / (F.col("contexts") + DOUBT)
+    revealed = content + F.log2(share)
     return staged(pairs.join(terms, "term").join(mentions, "entity")
                   .where((content > 0) & (revealed >= DISCLOSED_SHARE * content)).select("entity", "term"),
                   "disclosing-terms")
@@ -105,7 +110,8 @@ def _disclosing(docs: DataFrame, found: DataFrame, near: DataFrame) -> DataFrame
 
 def _terms_of_rows(found: DataFrame, text: Column, disclosing: DataFrame) -> DataFrame:
     """(row, pattern): for every text with disclosing words, a pattern that finds them all."""
-    words = found.select("row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))).alias("term"))
+    words = found.select("row", F.explode(F.array_distinct(
+        F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))).alias("term"))
     own = F.array_join(F.array_sort(F.collect_set("term")), "|")
     return staged(words.join(disclosing.select("term").distinct(), "term").groupBy("row").agg(
         F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), own, F.lit(r")(?!\p{L})")).alias("pattern")), "disclosing-places")
