@@ -11,6 +11,7 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "benchmark": "item_id long, text string",
     "conversations": "conv_id long, turn long, role string, text string",
+    "labels": "doc_id long, quality int, toxic int",
 }
 
 
