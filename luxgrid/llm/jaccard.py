@@ -1,7 +1,9 @@
 """Documents whose sets of word shingles are nearly equal, without a missed pair.
 
 Two sets can only reach the threshold if they share one of their rarest shingles, so sets
-that do, and whose sizes and bit patterns allow it, are gathered into neighbourhoods.
+that do, and whose sizes and bit patterns allow it, are gathered into neighbourhoods.  Large
+sets are first divided by hash: if two sets reach the threshold, so do their shares in at
+least one class, and a pattern of fixed length tells small shares apart.
 Within one, a T-occurrence search over inverted lists finds the linked sets: a set's short
 lists are merged by a heap, its long lists only probed for the few candidates that this
 leaves (DivideSkip), and those with the required overlap are kept.
@@ -13,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from heapq import merge
 from itertools import groupby
 
@@ -33,9 +35,11 @@ MIN_PERCENT = 90        # 100 * intersection >= MIN_PERCENT * union
 
 FREQUENT_SHARE = 1 / 1000   # shingles in more documents than this are looked at last
 PATTERN_BITS = 256
+SHARE_SHINGLES = 512        # larger sets are divided into shares of at most about this size
 LIST_ROWS = 4096            # longer lists of sets that share a rare shingle are dealt out in blocks
 BLOCK_SHINGLES = 2_000_000  # shingles of a neighbourhood that are searched at once
 PROBE_COST = 0.01           # weight of binary searches against heap steps
+PROBES_AT_ONCE = 1 << 20
 CHUNK_BYTES = 1 << 20
 
 SEPARATORS = b" \t\n\v\f\r"
@@ -46,9 +50,8 @@ BASE = 0x9E3779B97F4A7C15
 WEIGHTS = np.random.default_rng(7).integers(1, 1 << 63, 64, np.uint64) | np.uint64(1)
 
 
-@lru_cache(4)
-def _powers(size: int, inverse: bool) -> np.ndarray:
-    factors = np.full(size, pow(BASE, -1, 1 << 64) if inverse else BASE, np.uint64)
+def _powers(base: int, size: int) -> np.ndarray:
+    factors = np.full(size, base, np.uint64)
     factors[0] = 1
     return np.multiply.accumulate(factors)
 
@@ -59,10 +62,9 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + CHUNK_BYTES, "right")))
         letters = LETTERS[data[starts[i]:ends[j - 1]]]
-        size = max(CHUNK_BYTES, len(letters))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * _powers(size, False)[:len(letters)])])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * _powers(BASE, len(letters)))])
         begin, end = starts[i:j] - starts[i], ends[i:j] - starts[i]
-        found[i:j] = (sums[end] - sums[begin]) * _powers(size, True)[begin]
+        found[i:j] = (sums[end] - sums[begin]) * _powers(pow(BASE, -1, 1 << 64), len(letters))[begin]
         i = j
     return found
 
@@ -154,21 +156,36 @@ def rarest(shingles: np.ndarray, count: int, frequent: tuple[np.ndarray, np.ndar
     return np.concatenate([rare, rest[np.argsort(weight, kind="stable")][:count - len(rare)]])
 
 
+def _classes(size: int) -> int:
+    """Into how many classes a set of ``size`` shingles is divided: a power of two."""
+    return 1 << (-(-size // SHARE_SHINGLES) - 1).bit_length()
+
+
+def shares(shingles: np.ndarray, percent: int, frequent) -> Iterator[dict]:
+    """The parts of a set by which it is compared: class (the number of classes plus its own),
+    n (shingles), pattern (the parity of their number in each of PATTERN_BITS slots) and rare.
+
+    A set that may link to smaller ones with fewer classes is divided both ways."""
+    size = len(shingles)
+    for classes in sorted({_classes(size), _classes(least_overlap(size, percent))}) if size else ():
+        own = ((shingles >> np.uint64(40)) % classes).astype(np.int64)
+        for i in range(classes):
+            part = shingles[own == i] if classes > 1 else shingles
+            if n := len(part):
+                parity = np.bincount((part % PATTERN_BITS).astype(np.int64), minlength=PATTERN_BITS) & 1
+                yield {"class": classes + i, "n": n, "pattern": np.packbits(parity.astype(np.uint8)).tobytes(),
+                       "rare": rarest(part, n - least_overlap(n, percent) + 1, frequent).view(np.int64)}
+
+
 def _row_batches(batches: Iterator[pa.RecordBatch], size: int, percent: int, frequent) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("class", pa.int32()), ("n", pa.int32()), ("pattern", pa.binary()), ("rare", pa.list_(pa.int64()))]))
     for batch in batches:
-        ids, sizes, patterns, firsts = [], [], [], []
-        for shingles in _sets(batch, 1, size):
-            n = len(shingles)
-            sizes.append(n)
-            ids.append(xxhash.xxh64_intdigest(shingles.tobytes()) if n else None)
-            parity = np.bincount((shingles % PATTERN_BITS).astype(np.int64), minlength=PATTERN_BITS) & 1
-            patterns.append(np.packbits(parity.astype(np.uint8)).tobytes())
-            firsts.append(rarest(shingles, n - least_overlap(n, percent) + 1 if n else 0, frequent).view(np.int64))
-        numbers = pa.array(ids, pa.uint64())
+        rows = [(xxhash.xxh64_intdigest(s.tobytes()) if len(s) else None, len(s), list(shares(s, percent, frequent)))
+                for s in _sets(batch, 1, size)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2), numbers.view(pa.int64()), pa.array(sizes, pa.int64()),
-             pa.array(patterns, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
-            ["doc_id", "text_hash", "set_id", "n", "pattern", "rare"])
+            [batch.column(0), batch.column(2), pa.array([r[0] for r in rows], pa.uint64()).view(pa.int64()),
+             pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], kind)],
+            ["doc_id", "text_hash", "set_id", "n", "shares"])
 
 
 def _star(size: int, linked) -> Iterator[tuple[int, np.ndarray]]:
@@ -194,27 +211,28 @@ def _links(ids: np.ndarray, stars: Iterator[tuple[int, np.ndarray]]) -> pa.Recor
         [pa.array(np.concatenate([np.zeros(0, np.int64), *side])) for side in (zip(*pairs) if pairs else ((), ()))], ["a", "b"])
 
 
-def _possible(sizes: np.ndarray, patterns: np.ndarray, percent: int):
-    """Links between sets that sizes and patterns allow: bits in which the patterns differ
-    are shingles that only one of the two sets has."""
-    def linked(i: int, rest: np.ndarray) -> np.ndarray:
-        both, need = sizes[i] + sizes[rest], pair_overlap(sizes[i], sizes[rest], percent)
-        differing = np.bitwise_count(patterns[i] ^ patterns[rest]).sum(1)
-        return rest[(np.minimum(sizes[i], sizes[rest]) >= need) & (differing <= both - 2 * need)]
-    return linked
+def _possible(sizes: np.ndarray, patterns: np.ndarray, a, b, percent: int) -> np.ndarray:
+    """Whether sizes and patterns allow a link between the sets ``a`` and ``b``: bits in which
+    the patterns differ are shingles that only one of the two sets has."""
+    both, need = sizes[a] + sizes[b], pair_overlap(sizes[a], sizes[b], percent)
+    differing = np.bitwise_count(patterns[a] ^ patterns[b]).sum(1)
+    return (np.minimum(sizes[a], sizes[b]) >= need) & (differing <= both - 2 * need)
 
 
 def _neighbour_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Possible links within each list of a partition that is sorted by list."""
     def links(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        lists, ids, sizes = (rows.column(i).to_numpy() for i in range(3))
+        lists, ids, sizes = (rows.column(i).to_numpy().astype(np.int64) for i in range(3))
+        patterns = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.uint64).reshape(len(ids), -1)
         starts = np.flatnonzero(np.r_[True, lists[1:] != lists[:-1]])
-        ends = np.r_[starts[1:], len(lists)]
-        for a, b in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist()):
-            patterns = np.frombuffer(b"".join(rows.column(3)[a:b].to_pylist()), np.uint64).reshape(b - a, -1)
-            found = _links(ids[a:b], _star(b - a, _possible(sizes[a:b], patterns, percent)))
-            if found.num_rows:
-                yield found
+        lengths = np.diff(np.r_[starts, len(lists)])
+        pairs = starts[lengths == 2]        # most lists that are shared at all
+        pairs = pairs[_possible(sizes, patterns, pairs, pairs + 1, percent)]
+        found = np.unique(np.stack([ids[pairs], ids[pairs + 1]], 1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+        for start, length in zip(starts[lengths > 2].tolist(), lengths[lengths > 2].tolist()):
+            yield _links(ids[start:start + length], _star(length, lambda i, rest: rest[
+                _possible(sizes, patterns, start + i, start + rest, percent)]))
 
     held = None
     for batch in batches:
@@ -223,15 +241,18 @@ def _neighbour_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Itera
             held = rows if held is None else pa.concat_tables([held, rows])
             lists = held.column(0).to_numpy()
             open_list = int(np.searchsorted(lists, lists[-1]))      # the last list may go on in the next batch
-            yield from links(held.slice(0, open_list))
-            held = held.slice(open_list)
+            if open_list:
+                yield from links(held.slice(0, open_list))
+                held = held.slice(open_list)
     if held is not None:
         yield from links(held)
 
 
 def neighbourhoods(distinct: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """(node, root): sets that may link to others, by the neighbourhood they are searched in."""
-    postings = distinct.select(F.explode("rare").alias("shingle"), "set_id", "n", "pattern")
+    shares = distinct.select("set_id", F.inline("shares"))
+    postings = shares.select("class", "set_id", "n", "pattern", F.explode("rare").alias("shingle")) \
+        .select(F.xxhash64("class", "shingle").alias("shingle"), "set_id", "n", "pattern")
     long = postings.groupBy("shingle").agg(F.count("*").alias("rows")).where(F.col("rows") > LIST_ROWS)
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     dealt = (postings.join(long, "shingle", "left")
@@ -241,7 +262,7 @@ def neighbourhoods(distinct: DataFrame, percent: int = MIN_PERCENT) -> DataFrame
                      "set_id", "n", "pattern"))
     links = (dealt.repartition("list").sortWithinPartitions("list", "n", "set_id")
              .mapInArrow(partial(_neighbour_batches, percent=percent), "a long, b long"))
-    return connected_components(links)
+    return connected_components(staged(links.distinct(), "possible-links"))
 
 
 class InvertedLists:
@@ -253,27 +274,36 @@ class InvertedLists:
         shingles = np.concatenate(sets)
         order = np.argsort(shingles, kind="stable")
         self.members = np.repeat(np.arange(len(sets)), self.sizes)[order]
-        self.shingles, self.starts = np.unique(shingles[order], return_index=True)
-        self.ends = np.r_[self.starts[1:], len(order)]
+        self.shingles, self.starts, lengths = np.unique(shingles[order], return_index=True, return_counts=True)
+        self.ends = self.starts + lengths
+        # list and member as one number: all lists end to end are sorted by it
+        self.places = np.repeat(np.arange(len(lengths)), lengths) * len(sets) + self.members
 
     def linked(self, i: int, rest: np.ndarray) -> np.ndarray:
         """Those of ``rest`` (sorted) whose sets overlap enough with set ``i``."""
-        at = np.searchsorted(self.shingles, self.sets[i])
-        at = at[np.argsort(self.ends[at] - self.starts[at], kind="stable")]
-        need = least_overlap(len(at), self.percent)
-        longest = int(self.ends[at[-1]] - self.starts[at[-1]])
-        skipped = min(need - 1, int(need / (PROBE_COST * math.log2(longest + 1) + 1)))
-        lists = [self.members[a:b] for a, b in zip(self.starts[at].tolist(), self.ends[at].tolist())]
-        short, long = lists[:len(lists) - skipped], lists[len(lists) - skipped:]
-        often = [(member, n) for member, same in groupby(merge(*[s.tolist() for s in short if len(s) > 1]))
-                 if (n := sum(1 for _ in same)) >= need - skipped]
+        lists = np.searchsorted(self.shingles, self.sets[i])
+        lengths = self.ends[lists] - self.starts[lists]
+        order = np.argsort(lengths, kind="stable")
+        need = least_overlap(len(lists), self.percent)
+        skipped = min(need - 1, int(need / (PROBE_COST * math.log2(lengths[order[-1]] + 1) + 1)))
+        short, long = lists[order[:len(lists) - skipped]], lists[order[len(lists) - skipped:]]
+        short = short[self.ends[short] - self.starts[short] > 1]        # the others hold set i alone
+        merged = merge(*[self.members[a:b].tolist() for a, b in zip(self.starts[short].tolist(), self.ends[short].tolist())])
+        often = [(member, n) for member, same in groupby(merged) if (n := sum(1 for _ in same)) >= need - skipped]
         candidates, overlap = np.array(often, np.int64).reshape(-1, 2).T
         open_ones = np.isin(candidates, rest, assume_unique=True)
-        candidates, overlap = candidates[open_ones], overlap[open_ones]
-        for members in long if len(candidates) else ():
-            place = np.minimum(np.searchsorted(members, candidates), len(members) - 1)
-            overlap = overlap + (members[place] == candidates)
-        return candidates[overlap >= pair_overlap(len(at), self.sizes[candidates], self.percent)]
+        candidates, overlap = candidates[open_ones], overlap[open_ones] + self._probe(long, candidates[open_ones])
+        return candidates[overlap >= pair_overlap(len(lists), self.sizes[candidates], self.percent)]
+
+    def _probe(self, lists: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """In how many of ``lists`` a binary search finds each candidate."""
+        found = np.zeros(len(candidates), np.int64)
+        step = max(1, PROBES_AT_ONCE // max(1, len(lists)))
+        for start in range(0, len(candidates) if len(lists) else 0, step):
+            wanted = lists[:, None] * len(self.sets) + candidates[start:start + step]
+            at = np.minimum(np.searchsorted(self.places, wanted), len(self.places) - 1)
+            found[start:start + step] = (self.places[at] == wanted).sum(0)
+        return found
 
 
 def _search_batches(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -311,12 +341,13 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     frequent = frequent_shingles(docs, shingle_words)
     rows = staged(docs.select(docs["doc_id"].cast("long"), docs["text"].cast("string"), text_hash(docs).alias("text_hash"))
                   .mapInArrow(partial(_row_batches, size=shingle_words, percent=percent, frequent=frequent),
-                              "doc_id long, text_hash long, set_id long, n long, pattern binary, rare array<long>"), "shingle-sets")
+                              "doc_id long, text_hash long, set_id long, n long, "
+                              "shares array<struct<class:int,n:int,pattern:binary,rare:array<long>>>"), "shingle-sets")
     distinct = staged(rows.where("n > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_hash")).alias("key"),
-        *[F.first(c).alias(c) for c in ("n", "pattern", "rare")]), "distinct-sets")
+        *[F.first(c).alias(c) for c in ("n", "shares")]), "distinct-sets")
     links = set_links(docs, distinct, neighbourhoods(distinct, percent), shingle_words, percent)
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
+    roots = connected_components(staged(links, "set-links")).withColumnRenamed("node", "set_id")
     grouped = distinct.select("set_id", "first_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = staged(grouped.join(smallest, "root").select("set_id", "component_id"), "components")

@@ -123,6 +123,7 @@ def test_jaccard_groups(docs, texts, monkeypatch, block):
     if block:
         monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", block)
         monkeypatch.setattr(jaccard, "LIST_ROWS", 8)
+        monkeypatch.setattr(jaccard, "SHARE_SHINGLES", 32)
     pick, rows = random.Random(11), [*texts, "Two WORDS", "two  words ", "a b c", "b c a", "\x00 a\x1c b"]
     for size in (9, 10, 40, 120, 300):
         start = [f"v{pick.randrange(300 if size > 9 else 9)}" for _ in range(size)]
