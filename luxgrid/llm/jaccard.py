@@ -22,7 +22,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from luxgrid.llm.components import connected_components
@@ -253,14 +253,14 @@ def neighbourhoods(distinct: DataFrame, percent: int = MIN_PERCENT) -> DataFrame
     shares = distinct.select("set_id", F.inline("shares"))
     postings = shares.select("class", "set_id", "n", "pattern", F.explode("rare").alias("shingle")) \
         .select(F.xxhash64("class", "shingle").alias("shingle"), "set_id", "n", "pattern")
-    long = postings.groupBy("shingle").agg(F.count("*").alias("rows")).where(F.col("rows") > LIST_ROWS)
+    # most shingles stand in one set only; the window finds the others in the one shuffle that all postings take
+    shared = postings.withColumn("rows", F.count("*").over(Window.partitionBy("shingle"))).where("rows > 1")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    dealt = (postings.join(long, "shingle", "left")
-             .withColumn("blocks", F.coalesce(F.ceil(F.col("rows") / LIST_ROWS), F.lit(1)).cast("int")).withColumn("own", own)
+    dealt = (shared.withColumn("blocks", F.ceil(F.col("rows") / LIST_ROWS).cast("int")).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("list"),
                      "set_id", "n", "pattern"))
-    links = (dealt.repartition("list").sortWithinPartitions("list", "n", "set_id")
+    links = (dealt.repartition("list").sortWithinPartitions("list")
              .mapInArrow(partial(_neighbour_batches, percent=percent), "a long, b long"))
     return connected_components(staged(links.distinct(), "possible-links"))
 
