@@ -321,7 +321,7 @@ def set_links(docs: DataFrame, distinct: DataFrame, places: DataFrame, size: int
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     wanted = staged(members.join(blocks, "root").select("set_id", "key", "root", "blocks"), "neighbourhoods")
     key = F.struct(docs["doc_id"].cast("long").alias("doc_id"), text_hash(docs).alias("text_hash"))
-    texts = docs.select(key.alias("key"), docs["text"].cast("string").alias("text")).join(wanted, "key")
+    texts = docs.select(key.alias("key"), docs["text"].cast("string").alias("text")).join(wanted.hint("shuffle_hash"), "key")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     dealt = (texts.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select(F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("list"), "set_id", "text"))
