@@ -1,4 +1,4 @@
-"""Ordered-sequence helpers: running sums and rotate-and-pair, without a whole-group sort.
+"""Ordered-sequence helpers: running sums, neighbour sums and rotate-and-pair, without a whole-group sort.
 
 A position inside a group comes from :func:`luxgrid.operators.ranking.prefix_before`
 (bounded partitions); neighbours are then found by an equi-join on
@@ -7,9 +7,9 @@ A position inside a group comes from :func:`luxgrid.operators.ranking.prefix_bef
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from luxgrid.operators.ranking import prefix_before
@@ -38,3 +38,27 @@ def rotate_left_apply(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
                           F.col(x).alias("_x_next"))
     paired = ranked.join(nexts, [*keys, "_pos"], "inner")
     return paired.groupBy(*keys).agg(F.sum(fn(F.col("_x_next"), F.col(y))).alias("result"))
+
+
+def neighbour_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                   terms: Mapping[str, Callable[[Column, Column], Column]]) -> DataFrame:
+    """Per group: n_rows and, for every ``out: fn`` of ``terms``, the sum of fn(row, next row).
+
+    The last row has no next one.  ``order`` is a tuple of columns as in
+    :mod:`luxgrid.operators.ranking`, unique per group; ``fn`` gets structs of ``values``.
+    Rows are paired within the finest level; every level hands on only its first and last
+    row, which are paired one level up, so no row is ever looked up by its position.
+    """
+    keys, order = list(keys), list(order)
+    row = F.struct(*values)
+    level = rows.select(*keys, *order, row.alias("_first"), row.alias("_last"), F.lit(1).cast("bigint").alias("n_rows"),
+                        *[F.lit(0.0).alias(out) for out in terms])
+    for depth in reversed(range(len(order))):
+        part, at = keys + order[:depth], order[depth]
+        following = F.lead("_first").over(Window.partitionBy(*part).orderBy(at))
+        paired = level.withColumn("_next", following)
+        level = paired.groupBy(*part).agg(
+            F.min_by("_first", at).alias("_first"), F.max_by("_last", at).alias("_last"), F.sum("n_rows").alias("n_rows"),
+            *[(F.sum(out) + F.coalesce(F.sum(F.when(F.col("_next").isNotNull(), fn(F.col("_last"), F.col("_next")))), F.lit(0.0))).alias(out)
+              for out, fn in terms.items()])
+    return level.select(*keys, "n_rows", *terms)

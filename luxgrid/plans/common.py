@@ -24,13 +24,18 @@ def check_zone_tiling(spark: SparkSession, base: str, layers: list[tuple[str, st
     require_data_tiles(zones, data)
 
 
+def spread(tiles: DataFrame, partitions: int | None) -> DataFrame:
+    """``tiles`` dealt into a set number of partitions, or left to Spark."""
+    return tiles if partitions is None else tiles.repartition(partitions, *TILE_KEY)
+
+
 def zoned_wealth_cells(spark: SparkSession, base: str, year: int = YEAR, pop_year: int | None = None,
                        crush_at: float = DEFAULT_CRUSH, top_code_at: float = DEFAULT_TOP_CODE,
-                       keep_unzoned: bool = False) -> DataFrame:
+                       keep_unzoned: bool = False, partitions: int | None = None) -> DataFrame:
     """Cells of the zone raster with code, light, wealth and pop (zones only by default)."""
     tiles = layer_tiles(spark, base, year, pop_year)
     zones = zone_tiles(read_table(spark, base, "zone_cells"))
-    cells = explode_cells(zones.join(tiles, TILE_KEY, "inner"), ["code", "light", "pop"])
+    cells = explode_cells(spread(zones.join(tiles, TILE_KEY, "inner"), partitions), ["code", "light", "pop"])
     cells = add_wealth(cells, crush_at, top_code_at)
     if not keep_unzoned:
         cells = cells.where(is_zone(F.col("code")))
@@ -69,22 +74,24 @@ def pair_cells(tiles: DataFrame, crush_at: float, top_code_at: float, extra: lis
 
 
 def zoned_pair_cells(spark: SparkSession, base: str, crush_at: float = DEFAULT_CRUSH,
-                     top_code_at: float = DEFAULT_TOP_CODE, pop_year_a: int = YEAR,
-                     pop_year_b: int = YEAR) -> DataFrame:
-    """Zone cells with a = 2012 wealth and b = 2013 wealth paired by cell position."""
-    tiles = wealth_pair_tiles(spark, base, pop_year_a=pop_year_a, pop_year_b=pop_year_b)
+                     top_code_at: float = DEFAULT_TOP_CODE, pop_year_a: int = YEAR, pop_year_b: int = YEAR,
+                     year_a: int = PREVIOUS_YEAR, year_b: int = YEAR, partitions: int | None = None) -> DataFrame:
+    """Zone cells with the wealth of year_a as a and that of year_b as b, paired by cell position."""
+    tiles = wealth_pair_tiles(spark, base, year_a, year_b, pop_year_a, pop_year_b)
     zones = zone_tiles(read_table(spark, base, "zone_cells"))
-    cells = pair_cells(zones.join(tiles, TILE_KEY, "inner"), crush_at, top_code_at, extra=["code"])
+    cells = pair_cells(spread(zones.join(tiles, TILE_KEY, "inner"), partitions), crush_at, top_code_at, extra=["code"])
     return cells.where(is_zone(F.col("code")))
 
 
-def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Replace the partitions that ``df`` holds and leave all others as they are.
+def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """Replace the table in ``path`` by ``df`` and return the written rows.
 
-    Rows are gathered by partition first, in pieces of about equal size, so the number of
-    files follows the data and not the number of tasks."""
+    Nothing of an earlier run stays, so ``path`` must be the folder that the run owns: a
+    whole table, or one partition of it.  Rows are gathered by partition first, in pieces of
+    about equal size, so the number of files follows the data and not the number of tasks."""
     (df.hint("rebalance", *[F.col(c) for c in columns]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+     .option("partitionOverwriteMode", "static").partitionBy(*columns).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_single_csv(df: DataFrame, out: str, header: bool = False) -> None:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from luxgrid.operators.gini import approx_gini, fill_groups, gini
+from luxgrid.functions.orderkey import order_bucket
+from luxgrid.operators.gini import approx_gini, fill_groups, gini, lorenz_points
 from luxgrid.operators.grid import TILE_KEY, explode_cells
+from luxgrid.operators.sequence import neighbour_sums
 from luxgrid.operators.tilestats import gini_of, gini_sums
 from luxgrid.operators.wealth import DEFAULT_CRUSH, DEFAULT_TOP_CODE, add_wealth, layer_tiles, wealth_tile_arrays, yearly_layer_tiles
 from luxgrid.operators.zones import is_zone, zone_codes, zone_tiles
@@ -24,23 +26,28 @@ SELECT c.code, coalesce(g.gini, 0.0) AS gini FROM ({sql.ZONE_CODES}) c LEFT JOIN
 
 
 def gini_by_zone(spark: SparkSession, base: str, year: int = YEAR, crush_at: float = DEFAULT_CRUSH,
-                 top_code_at: float = DEFAULT_TOP_CODE, min_pop: float = 1.0) -> DataFrame:
+                 top_code_at: float = DEFAULT_TOP_CODE, min_pop: float = 1.0, pop_year: int | None = None,
+                 partitions: int | None = None) -> DataFrame:
     """Population-weighted wealth Gini per zone code: code, gini, n_cells."""
-    cells = zoned_wealth_cells(spark, base, year, crush_at=crush_at, top_code_at=top_code_at)
+    cells = zoned_wealth_cells(spark, base, year, pop_year, crush_at, top_code_at, partitions=partitions)
     stats = gini(cells, ["code"], "wealth", "pop", min_pop).select("code", "gini", "n_cells")
     codes = zone_codes(read_table(spark, base, "zone_cells"))
     return fill_groups(codes, stats, ["code"], {"gini": 0.0, "n_cells": 0})
 
 
 def gini_by_zone_job(spark: SparkSession, base: str, out: str | None = None, year: int = YEAR,
-                     crush_at: float = DEFAULT_CRUSH, top_code_at: float = DEFAULT_TOP_CODE) -> DataFrame:
+                     crush_at: float = DEFAULT_CRUSH, top_code_at: float = DEFAULT_TOP_CODE,
+                     pop_year: int | None = None, partitions: int | None = None) -> DataFrame:
     """Gini per zone for one year, written as one header-less CSV file (code,gini).
 
+    ``pop_year`` is the year of the population, by default that of the light; ``partitions``
+    sets into how many parts the tiles are dealt.
+
     Fails before any statistics are computed when a zone tile has no valid
     light or population tile.
     """
-    check_zone_tiling(spark, base, [("light", "light", year), ("pop", "pop", year)])
-    result = gini_by_zone(spark, base, year, crush_at, top_code_at).select("code", "gini")
+    check_zone_tiling(spark, base, [("light", "light", year), ("pop", "pop", pop_year or year)])
+    result = gini_by_zone(spark, base, year, crush_at, top_code_at, 1.0, pop_year, partitions).select("code", "gini")
     return csv_result(spark, result, out, "gini_by_zone", base)
 
 
@@ -140,13 +147,23 @@ def gini_crush_sensitivity(spark: SparkSession, base: str,
 
 def lorenz_curve_by_zone(spark: SparkSession, base: str) -> DataFrame:
     """Lorenz curve points per zone: cumulative population vs wealth share."""
-    from luxgrid.operators.gini import lorenz_points
-
     cells = zoned_wealth_cells(spark, base)
     points = lorenz_points(cells, ["code"], "wealth", "pop")
     return points.select("code", F.col("wealth").cast("float").alias("wealth"), "pop_share", "wealth_share")
 
 
+def lorenz_cross_sums_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Two sums along each zone's Lorenz curve, of every point with the next one; their
+    difference is the zone's Gini, computed without its closed form."""
+    points = lorenz_points(zoned_wealth_cells(spark, base), ["code"], "wealth", "pop")
+    sums = neighbour_sums(points.withColumn("bucket", order_bucket(F.col("wealth"))), ["code"], ["bucket", "wealth"],
+                          ["pop_share", "wealth_share"], {
+                              "ahead": lambda a, b: b["wealth_share"] * a["pop_share"],
+                              "behind": lambda a, b: a["wealth_share"] * b["pop_share"]})
+    return fill_groups(zone_codes(read_table(spark, base, "zone_cells")), sums.withColumnRenamed("n_rows", "n_points"),
+                       ["code"], {"n_points": 0, "ahead": 0.0, "behind": 0.0})
+
+
 def mean_wealth_by_zone(spark: SparkSession, base: str) -> DataFrame:
     """Population-weighted mean wealth per zone with its totals."""
     from luxgrid.operators.gini import usable
@@ -237,6 +254,13 @@ LORENZ_CURVE_BY_ZONE_SQL = f"""WITH u AS (SELECT code, CAST(wealth AS DOUBLE) AS
 SELECT code, CAST(w AS FLOAT) AS wealth, cm / tm AS pop_share,
        CASE WHEN tmw = 0 THEN 0.0 ELSE cmw / tmw END AS wealth_share FROM c"""
 
+LORENZ_CROSS_SUMS_BY_ZONE_SQL = f"""WITH c AS ({LORENZ_CURVE_BY_ZONE_SQL}),
+  n AS (SELECT code, wealth_share v, pop_share p, lead(wealth_share) OVER o AS nv, lead(pop_share) OVER o AS np
+        FROM c WINDOW o AS (PARTITION BY code ORDER BY wealth)),
+  s AS (SELECT code, count(*) AS n_points, sum(nv * p) AS ahead, sum(v * np) AS behind FROM n GROUP BY code)
+SELECT code, coalesce(n_points, 0) AS n_points, coalesce(ahead, 0.0) AS ahead, coalesce(behind, 0.0) AS behind
+FROM ({sql.ZONE_CODES}) LEFT JOIN s USING (code)"""
+
 MEAN_WEALTH_BY_ZONE_SQL = f"""WITH s AS (SELECT code, count(*) AS n_cells, sum(CAST(pop AS DOUBLE)) AS population,
                   sum(CAST(pop AS DOUBLE) * CAST(wealth AS DOUBLE)) AS weighted_wealth
            FROM ({ZONED_WEALTH_2013}) WHERE {sql.USABLE} GROUP BY code)

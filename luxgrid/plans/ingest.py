@@ -25,17 +25,14 @@ AS_OF = datetime(2014, 3, 1, tzinfo=timezone.utc)
 def tile_delivery_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Clean current tile table of both layers.
 
-    The table is written partitioned by layer and year (a rerun replaces what it
-    recomputes) next to a quarantine table of incomplete deliveries.
+    The table is written partitioned by layer and year, next to a quarantine table of
+    incomplete deliveries; a rerun replaces both.
     """
     deliveries = read_all_deliveries(spark, base)
     clean = clean_tile_table(deliveries)
     target = out or job_path(spark, "clean_tiles", base)
-    write_partitioned(clean, f"{target}/tiles", ["layer", "year"])
     write_partitioned(quarantined_deliveries(deliveries), f"{target}/quarantine", ["layer", "year"])
-    written = spark.read.parquet(f"{target}/tiles")
-    return written.select("layer", F.col("year").cast("int").alias("year"), "tile_col", "tile_row", "cells",
-                          "loaded_at", "source_file", "n_deliveries")
+    return write_partitioned(clean, f"{target}/tiles", ["layer", "year"])
 
 
 def tiles_as_of(spark: SparkSession, base: str, moment: datetime = AS_OF) -> DataFrame:
@@ -58,8 +55,9 @@ def late_tile_upsert(spark: SparkSession, base: str, cutoff: datetime = UPSERT_C
     store.upsert(early, "before-cutoff")
     store.upsert(late, "after-cutoff")
     merged = store.current()
-    before = (store.stored_rows().where(F.col("batch") == "before-cutoff")
-              .select(*LAYER_KEY, F.col("source_file").alias("_before")))
+    # a correction from before the cut-off may have arrived since an earlier run
+    before = (store.stored_rows().where(F.col("batch") == "before-cutoff").groupBy(*LAYER_KEY)
+              .agg(F.max_by("source_file", F.struct("loaded_at", "source_file")).alias("_before")))
     return (merged.join(before, LAYER_KEY, "left")
             .select(*LAYER_KEY, "source_file", "loaded_at",
                     (F.col("_before").isNotNull() & (F.col("_before") != F.col("source_file"))).alias("replaced")))
@@ -87,8 +85,7 @@ def zone_cells_ingest(spark: SparkSession, base: str, out: str | None = None,
             f"({r.tile_col},{r.tile_row}) rows={r.n_rows} px={r.n_px} range={r.lo}..{r.hi}" for r in bad))
     clean = with_global_position(cells, n).select(*TILE_KEY, "px", "gcol", "grow", "code")
     target = out or job_path(spark, "zone_cells", base)
-    write_partitioned(clean, target, ["tile_row"])
-    return spark.read.parquet(target).select(*TILE_KEY, "px", "gcol", "grow", "code")
+    return write_partitioned(clean, target, ["tile_row"])
 
 
 def tiles_to_pixels(spark: SparkSession, base: str) -> DataFrame:
@@ -112,8 +109,7 @@ def wealth_raster_job(spark: SparkSession, base: str, out: str | None = None, ye
     tile_row; a rerun replaces that year's folder only."""
     layer = wealth_raster(spark, base, year, crush_at, top_code_at)
     target = out or job_path(spark, "wealth_raster", base)
-    write_partitioned(layer, f"{target}/year={year}", ["tile_row"])
-    return spark.read.parquet(f"{target}/year={year}").select(*TILE_KEY, "px", "wealth", "pop")
+    return write_partitioned(layer, f"{target}/year={year}", ["tile_row"])
 
 
 def wealth_years(spark: SparkSession, base: str, years: list[int] | None = None, before: datetime | None = None,
@@ -135,7 +131,10 @@ def wealth_raster_all_years(spark: SparkSession, base: str, out: str | None = No
     year and tile_row.  With ``year`` only that year is computed and replaced."""
     target = out or job_path(spark, "wealth_all_years", base)
     layer = wealth_years(spark, base, None if year is None else [year], None, crush_at, top_code_at)
-    write_partitioned(layer, target, ["year", "tile_row"])
+    if year is None:
+        write_partitioned(layer, target, ["year", "tile_row"])
+    else:
+        write_partitioned(layer.drop("year"), f"{target}/year={year}", ["tile_row"])
     return read_wealth_years(spark, target)
 
 
@@ -152,9 +151,7 @@ def wealth_tiles(spark: SparkSession, base: str, out: str | None = None) -> Data
     """Wealth layer packed as 256-element wealth and pop arrays per tile (no explode)."""
     tiles = wealth_tile_arrays(layer_tiles(spark, base, YEAR))
     target = out or job_path(spark, "wealth_tiles", base)
-    write_partitioned(tiles, target, ["tile_row"])
-    return spark.read.parquet(target).select("tile_col", F.col("tile_row").cast("int").alias("tile_row"),
-                                             "wealth", "pop")
+    return write_partitioned(tiles, target, ["tile_row"])
 
 
 def crop_to_extent(spark: SparkSession, base: str) -> DataFrame:

@@ -6,9 +6,10 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from luxgrid.operators.zones import TilingError
-from luxgrid.plans import audit, growth, inequality, ingest, stack
+from luxgrid.plans import audit, growth, inequality, ingest, revisions, shapes, stack
 from luxgrid.session import job_path
 from luxgrid.sources.tables import read_table
 
@@ -17,15 +18,16 @@ from luxgrid.sources.tables import read_table
 def base(small):
     """A copy of the smallest tables that a test may change."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for table in ("light_tiles", "pop_tiles", "zone_cells", "stack_chunks", "light_archive", "pop_archive", "zone_parents"):
-        shutil.copy(f"{small}/{table}.parquet", f"{folder}/{table}.parquet")
+    for table in ("light_tiles", "pop_tiles", "zone_cells", "stack_chunks", "light_archive", "pop_archive", "zone_parents",
+                  "zone_shapes", "grids"):
+        shutil.copyfile(f"{small}/{table}.parquet", f"{folder}/{table}.parquet")
     return folder
 
 
 def replace(spark, base, table, rows):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows.coalesce(1).write.parquet(f"{folder}/new")
-    shutil.copy(glob.glob(f"{folder}/new/*.parquet")[0], f"{base}/{table}.parquet")
+    shutil.copyfile(glob.glob(f"{folder}/new/*.parquet")[0], f"{base}/{table}.parquet")
     spark.catalog.refreshByPath(f"{base}/{table}.parquet")
 
 
@@ -158,3 +160,37 @@ def test_tile_statistics_need_no_further_shuffle(spark, small):
         found.collect()
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("Aggregate") == tables and "Generate" not in plan and "Window" not in plan
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+@pytest.mark.parametrize("job, table, some", [
+    (shapes.zone_layer_from_shapes, "zone_shapes", "feature_seq = 3"),
+    (ingest.wealth_raster_job, "light_tiles", "tile_row = 1"),
+    (ingest.wealth_raster_all_years, "light_tiles", "tile_row = 1 and year = 2012"),
+    (ingest.tile_delivery_ingest, "light_tiles", "year = 2012"),
+    (ingest.wealth_tiles, "pop_tiles", "tile_row = 1")])
+def test_rerun_over_less_data_keeps_nothing_old(spark, small, base, job, table, some):
+    job(spark, base)
+    for condition in (some, "false"):
+        replace(spark, base, table, read_table(spark, small, table).where(condition))
+        assert same_rows(job(spark, base), job(spark, base, f"{base}/fresh-{condition[:5]}"))
+
+
+def test_correction_from_before_the_cutoff(spark, small, base):
+    ingest.late_tile_upsert(spark, base)
+    tiles = read_table(spark, small, "light_tiles")
+    first = tiles.where("size(cells) = 256").orderBy("loaded_at").limit(1)
+    newer = first.withColumn("loaded_at", F.lit(ingest.UPSERT_CUTOFF) - F.expr("interval 1 day")).withColumn("source_file", F.lit("made-up"))
+    replace(spark, base, "light_tiles", tiles.unionByName(newer))
+    found = ingest.late_tile_upsert(spark, base)
+    assert found.count() == found.select("layer", "year", "tile_col", "tile_row").distinct().count()
+
+
+def test_unchanged_zones_are_not_computed_twice(spark, small):
+    zones, cells = revisions.revised_zone_cells(spark, small, 2013, revisions.PUBLISHED_AT)
+    twice = {r.code for r in cells.where("state = 'then'").select("code").distinct().collect()}
+    revised = {r.code for r in zones.collect()}
+    assert twice <= revised and revised < {r.code for r in cells.select("code").distinct().collect()}
