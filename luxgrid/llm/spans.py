@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 MATCHES = "array<struct<start:int,end:int,value:string>>"
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
+STRETCH = 256       # items handled together where the work grows with the square of their number
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -25,6 +26,27 @@ def ascii_lower(text: Column) -> Column:
                    .otherwise(text))
 
 
+def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``step`` of each whole number of an array and all before it, for example running sums.
+
+    Appending to an array copies it, so this is done in stretches, whose last results are
+    carried on by themselves: a text may have hundreds of thousands of matches."""
+    nothing = F.array().cast("array<int>")
+
+    def carried(items: Column) -> Column:
+        return F.aggregate(items, nothing, lambda done, v: F.concat(done, F.array(F.coalesce(step(F.get(done, F.size(done) - 1), v), v))))
+
+    def joined(parts: Column) -> Column:
+        return let(carried(F.transform(parts, lambda p: F.element_at(p, -1))), lambda ends: F.flatten(F.transform(
+            parts, lambda part, i: let(F.get(ends, i - 1), lambda before: F.transform(part, lambda v: F.coalesce(step(before, v), v))))))
+
+    def of_all(v: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(v) - 1) / STRETCH).cast("int")),
+                            lambda i: carried(F.slice(v, i * STRETCH + 1, STRETCH)))
+        return F.when(F.size(v) > STRETCH, let(parts, joined)).when(F.size(v) > 0, carried(v)).otherwise(nothing)
+    return let(values, of_all)
+
+
 def matches(text: Column, pattern: str | Column) -> Column:
     """Leftmost non-overlapping matches with their offsets in code points, end exclusive.
 
@@ -32,22 +54,13 @@ def matches(text: Column, pattern: str | Column) -> Column:
     distance from one to the next."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
 
-    def pieces(found: Column) -> Column:
-        return F.zip_with(F.split(text, pattern), found,
-                          lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    def placed(found: Column) -> Column:
+        steps = F.zip_with(F.slice(F.split(text, pattern), F.lit(1), F.size(found)), found, lambda gap, value: F.length(gap) + F.length(value))
+        return F.zip_with(running(steps, lambda done, length: done + length), found, lambda end, value: F.struct(
+            (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")))
 
-    def place(done: Column, piece: Column) -> Column:
-        start = done["at"] + piece["gap"]
-        end = start + F.length(piece["value"])
-        match = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["placed"], F.array(match)).alias("placed"))
-
-    nothing = F.array().cast(MATCHES)
     return let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: F.when(
-        F.size(found) > 0,
-        F.aggregate(F.filter(pieces(found), lambda p: p["value"].isNotNull()),
-                    F.struct(F.lit(0).alias("at"), nothing.alias("placed")), place, lambda done: done["placed"])
-    ).otherwise(nothing))
+        F.size(found) > 0, placed(found)).otherwise(F.array().cast(MATCHES)))
 
 
 def as_spans(found: Column, rank: int, kind: str) -> Column:
@@ -70,23 +83,32 @@ def count_kind(spans: Column, kind: str) -> Column:
 def replace_spans(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in square brackets; spans that
     overlap count as one, named after the first.  ``spans`` must be sorted by start."""
-    def merge(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        new = F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"))
-        wider = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"),
-                         last["kind"].alias("kind"))
-        return (F.when(F.size(done) == 0, F.array(new))
-                .when(span["start"] < last["end"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(wider)))
-                .otherwise(F.concat(done, F.array(new))))
-
-    merged = F.aggregate(spans, F.array().cast("array<struct<start:int,end:int,kind:string>>"), merge)
+    def merged(reach: Column) -> Column:
+        """The first span of each overlapping group, up to where the group reaches."""
+        def first(span: Column, i: Column) -> Column:
+            return F.struct(span["start"].alias("start"), F.coalesce(F.get(reach, i - 1), F.lit(0)).alias("before"), span["kind"].alias("kind"))
+        heads = F.filter(F.transform(spans, first), lambda s: (s["start"] >= s["before"]))
+        return let(heads, lambda h: F.transform(h, lambda s, i: F.struct(
+            s["start"].alias("start"), F.coalesce(F.get(h, i + 1)["before"], F.element_at(reach, -1)).alias("end"), s["kind"].alias("kind"))))
 
     def rebuilt(m: Column) -> Column:
-        def piece(span: Column, i: Column) -> Column:
-            begin = F.when(i == 0, F.lit(0)).otherwise(F.get(m, i - 1)["end"])
-            return F.concat(F.substring(text, begin + 1, span["start"] - begin),
-                            F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.concat(F.array_join(F.transform(m, piece), ""),
+        def stretch(at: Column) -> Column:
+            """The text of some spans and before them; finding a place in a short text is quick."""
+            part = F.slice(m, at * STRETCH + 1, STRETCH)
+            begin = F.coalesce(F.get(m, at * STRETCH - 1)["end"], F.lit(0))
+            end = F.get(m, F.least((at + 1) * STRETCH, F.size(m)) - 1)["end"]
+            return let(F.struct(begin.alias("begin"), part.alias("spans"), F.substring(text, begin + 1, end - begin).alias("text")), pieces)
+
+        def pieces(own: Column) -> Column:
+            def piece(span: Column, i: Column) -> Column:
+                done = F.when(i > 0, F.get(own["spans"], i - 1)["end"]).otherwise(own["begin"])
+                return F.concat(F.substring(own["text"], done - own["begin"] + 1, span["start"] - done),
+                                F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.array_join(F.transform(own["spans"], piece), "")
+
+        stretches = F.sequence(F.lit(0), F.floor((F.size(m) - 1) / STRETCH).cast("int"))
+        return F.concat(F.array_join(F.transform(stretches, stretch), ""),
                         F.substring(text, F.element_at(m, -1)["end"] + 1, F.length(text)))
 
-    return F.when(F.size(spans) > 0, let(merged, rebuilt)).otherwise(text)
+    reach = running(F.transform(spans, lambda s: s["end"]), lambda done, end: F.when(done > end, done).otherwise(end))
+    return F.when(F.size(spans) > 0, let(let(reach, merged), rebuilt)).otherwise(text)
