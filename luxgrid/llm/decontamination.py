@@ -23,6 +23,8 @@ WINDOW = 8
 PASSAGE_WORDS = 13      # template words in a row that make a copy; shorter questions count when whole
 MIN_PLAIN = 4           # words in a window that are no placeholders
 BROADCAST_WINDOWS = 1_000_000   # a larger benchmark is joined by a shuffle
+SLOTS = 1 << 22         # bytes of the table that tells which hashes the benchmark may have
+COMMON_SHARE = 1 / 1000     # an item shorter than a window in more documents than this is a common phrase
 
 # Placeholders are single characters of the private use area, in which no text has words.
 # FIRST is a capital that may start a name or only a sentence; JOIN ties the parts of one number or name.
@@ -82,8 +84,24 @@ def _hash(words: Column, kinds: Column, hashes: Column) -> Column:
     return F.when(_dense(kinds), F.xxhash64(words)).otherwise(F.xxhash64(hashes))
 
 
-def template_windows(texts: DataFrame, keep: list[str], sizes: list[int]) -> DataFrame:
-    """The columns ``keep``, at and hash of every window of each of ``sizes`` template words."""
+def _slot(hashed: Column) -> Column:
+    return F.pmod(hashed, F.lit(SLOTS)).cast("int")
+
+
+def hash_slots(windows: DataFrame) -> bytes:
+    """One byte for each slot, 1 where a window's hash falls; its length is fixed."""
+    slots = bytearray(SLOTS)
+    for slot in windows.select(_slot(F.col("hash")).alias("slot")).distinct().toArrow().column(0).to_pylist():
+        slots[slot] = 1
+    return bytes(slots)
+
+
+def template_windows(texts: DataFrame, keep: list[str], sizes: list[int], slots: bytes) -> DataFrame:
+    """The columns ``keep``, at, hash and words of the windows of each of ``sizes`` template
+    words whose hash falls into one of ``slots``.  All others go before they become rows."""
+    def listed(window: Column) -> Column:
+        return F.substring(F.lit(slots), _slot(window["hash"]) + 1, F.lit(1)) == F.lit(b"\x01")
+
     def windows(parts: Column, size: int) -> Column:
         def window(i: Column, dense: bool) -> Column:
             words, kinds, hashes = (F.slice(parts[c], i, size) for c in ("words", "kinds", "hashes"))
@@ -96,7 +114,11 @@ def template_windows(texts: DataFrame, keep: list[str], sizes: list[int]) -> Dat
         return F.when(F.array_join(parts["kinds"].cast("array<string>"), "").rlike(MAYBE_DENSE), closer).otherwise(
             F.transform(starts, lambda i: window(i, False)))
 
-    found = let(_parts(F.col("text")), lambda parts: F.concat(*[windows(parts, size) for size in sizes]))
+    def with_words(parts: Column, size: int) -> Column:
+        return F.transform(F.filter(windows(parts, size), listed), lambda w: F.struct(
+            w["at"].alias("at"), w["hash"].alias("hash"), F.slice(parts["words"], w["at"], size).alias("words")))
+
+    found = let(_parts(F.col("text")), lambda parts: F.concat(*[with_words(parts, size) for size in sizes]))
     # the outer form asks for the windows only once; texts too short for one drop out after it
     return texts.select(*keep, F.explode_outer(found).alias("w")).where("w is not null").select(*keep, "w.*")
 
@@ -150,8 +172,8 @@ def _consistent(found: Column, needed: Column) -> Column:
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, windows, reparameterised): the documents that hold a passage of a
-    benchmark item, in its own words or with other values in its places.
+    """(doc_id, item_id, windows, window_words, reparameterised): the documents that hold a
+    passage of a benchmark item, in its own words or with other values in its places.
 
     An item of fewer than WINDOW words must stand in a text as a whole, so an item of one
     common word is found in many.  A null text matches nothing.  Rows without a doc_id are
@@ -161,12 +183,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     small = items.count() <= BROADCAST_WINDOWS
     sizes = sorted({WINDOW, *[r[0] for r in items.select(F.size("item_words")).distinct().collect()]})
     texts = docs.select("doc_id", F.col("text"), F.xxhash64("doc_id", "text").alias("row"))
-    windows = template_windows(texts, ["doc_id", "row"], sizes)
-    hits = staged(windows.join(F.broadcast(items) if small else items, "hash"), "benchmark-hits")
-    # few texts have hits, so only theirs are read again for the words behind the placeholders
-    words = (texts.join(hits.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
-             .select("row", _parts(F.col("text"))["words"].alias("text_words")))
-    meeting = hits.join(words, "row").withColumn("words", F.slice("text_words", F.col("at"), F.size("item_words")))
+    windows = template_windows(texts, ["doc_id", "row"], sizes, hash_slots(items))
+    # windows of another size than the item's can only share a hash by chance
+    meeting = staged(windows.join(F.broadcast(items) if small else items, "hash")
+                     .where(F.size("words") == F.size("item_words")), "benchmark-hits")
     # one group for each place where an item may stand in a text
     pairs = F.zip_with("item_words", "words", lambda a, b: F.struct(a.alias("item"), b.alias("doc")))
     values = F.filter(pairs, lambda p, i: F.get("kinds", i) != PLAIN)
@@ -175,21 +195,29 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     places = (meeting.where(same_plain).withColumn("pairs", values)
               .groupBy("doc_id", "row", "item_id", "item_text", "needed", "needed_changed",
                        (F.col("at") - F.col("item_at")).alias("shift"))
-              .agg(F.count_distinct("item_at").alias("windows"),
+              .agg(F.count_distinct("item_at").alias("windows"), F.max(F.size("item_words")).alias("window_words"),
                    F.count_distinct(F.when(same, F.col("item_at"))).alias("verbatim"),
                    F.array_sort(F.collect_set(F.struct("item_at", "pairs"))).alias("found")))
     copied = F.col("verbatim") >= F.col("needed")
     changed = ((F.col("needed_changed") > 0) & (F.col("windows") >= F.col("needed_changed"))
                & _consistent(F.col("found"), F.col("needed_changed")))
     return (places.where(copied | changed)
-            .groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"), F.min(~copied).alias("reparameterised")))
+            .groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"), F.max("window_words").alias("window_words"),
+                                              F.min(~copied).alias("reparameterised")))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage.  Rows are removed by
-    doc_id; rows that have none stay."""
-    found = contaminated(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    doc_id; rows that have none stay.
+
+    An item of a few words that many documents hold, such as "yes", is no sign of a copy and
+    removes none of them."""
+    found = staged(contaminated(docs, benchmark), "benchmark-passages")
+    most = max(1.0, COMMON_SHARE * docs.count())
+    common = (found.where(F.col("window_words") < WINDOW).groupBy("item_id").agg(F.count("*").alias("docs"))
+              .where(F.col("docs") > most))
+    copies = found.join(common, "item_id", "left_anti").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

@@ -86,6 +86,14 @@ def test_short_and_dense_items(spark, docs):
     assert {(r.doc_id, r.item_id) for r in contaminated(docs(rows), benchmark).collect()} == {(0, 0), (1, 1)}
 
 
+def test_common_words_are_no_copies(spark, docs, texts):
+    """A one-word item is reported, but documents go only for what is rare."""
+    benchmark = spark.createDataFrame([(0, "yes"), (1, "Who wrote this old play?")], "item_id long, text string")
+    rows = ["Oh yes, of course.", "He said yes twice.", "Quiz: who wrote this old play?", texts[0]]
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs(rows), benchmark).collect()} == {(0, 0), (1, 0), (2, 1)}
+    assert sorted(r.doc_id for r in without_benchmark(docs(rows), benchmark).collect()) == [0, 1, 3]
+
+
 def test_likelihoods(docs, texts):
     rows = [t for i in range(40) for t in (f"the {'red green'.split()[i % 2]} fox met the {'red green'.split()[i % 2]} hen " * 30,
                                            texts[i % len(texts)])]
