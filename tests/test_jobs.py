@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from luxgrid.operators.zones import TilingError
-from luxgrid.plans import audit, growth, inequality, ingest, revisions, shapes, stack
+from luxgrid.plans import audit, batch, growth, inequality, ingest, revisions, shapes, stack
 from luxgrid.session import job_path
 from luxgrid.sources.tables import read_table
 
@@ -39,7 +39,8 @@ def test_missing_tile_stops_the_job(spark, small, base):
     tile = read_table(spark, small, "zone_cells").select("tile_col", "tile_row").first()
     gone = f"not (tile_col = {tile[0]} and tile_row = {tile[1]} and year = 2013)"
     replace(spark, base, "pop_tiles", read_table(spark, small, "pop_tiles").where(gone))
-    for job in (inequality.gini_by_zone_job, growth.growth_by_zone_job, inequality.gini_by_zone_hierarchy):
+    for job in (inequality.gini_by_zone_job, growth.growth_by_zone_job, inequality.gini_by_zone_hierarchy,
+                lambda spark, base: batch.measure_batch_job(spark, base, runs=[batch.Run("gini", "zones", 2013, 2013)])):
         with pytest.raises(TilingError):
             job(spark, base)
     report = audit.tile_coverage_report(spark, base).where(
