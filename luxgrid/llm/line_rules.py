@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,12 @@ MAX_LOST_SHARE = 0.5
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-SENTENCE_ENDS = tuple(".!?…:;\"'”’»)]。！？")
-SENTENCE_INSIDE = re.compile(r"[.!?…]\s|[。！？]")   # prose whose last sentence is cut is still prose
+# The marks that end a sentence in any script, among them the danda and the Arabic question mark.
+SENTENCE_MARKS = "".join(regex.findall(r"\p{Sentence_Terminal}", "".join(map(chr, range(0x20000)))))
+OTHER_MARKS = "".join(c for c in SENTENCE_MARKS if c not in ".!?")
+SENTENCE_ENDS = tuple(SENTENCE_MARKS + "…:;\"'”’»)]」』")
+SENTENCE_INSIDE = re.compile(rf"[.!?…]\s|[{OTHER_MARKS}]")   # prose whose last sentence is cut is still prose
+UNMARKED_SCRIPT = re.compile("[\u0e01-\u0fbc]")     # Thai, Lao and Tibetan set no such marks
 # Marks in runs, such as "!!" or "$$$": prose has few words that end in one.
 MARK_RUN = re.compile(r"[!?#*$%&~^=_]{2,}(?=\s|$)")
 MAX_MARKED_SHARE = 0.3
@@ -55,7 +60,7 @@ def line_fails(line: str) -> bool:
     """Whether a line with words breaks a punctuation, navigation or boilerplate rule."""
     line = line.strip()
     words = line.count(" ") + 1
-    if not line.endswith(SENTENCE_ENDS) and not SENTENCE_INSIDE.search(line):
+    if not (line.endswith(SENTENCE_ENDS) or SENTENCE_INSIDE.search(line) or UNMARKED_SCRIPT.search(line)):
         return True
     if len(MARK_RUN.findall(line)) > MAX_MARKED_SHARE * words:
         return True
