@@ -25,7 +25,11 @@ ASSIGNED_CHARS = 6
 CANDIDATES = ("user", "endpoint", "opaque")
 USER = r"""(?i:user|username|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@+-]+"""
 ENDPOINT = r"""(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\x00-\x20"'<>]+"""
-OPAQUE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}"
+# A link's host and path are matched as one piece, so that no part of them is taken for a key.
+OPAQUE = r"""[a-z]{2,}://[^\x00-\x20"'<>?#]+|(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}"""
+# Random keys change between digits, small and capital letters all the time, names made of words seldom.
+CHANGE = r"[a-z](?=[A-Z0-9])|[0-9](?=[A-Za-z])|[A-Z](?=[0-9])"
+CHARS_PER_CHANGE = 5
 # What each kind contributes to a credential; only parts of different roles complete each other.
 ROLES = {"assign": "secret", "hex": "secret", "opaque": "secret", "access": "identity", "user": "identity",
          "endpoint": "endpoint"}
@@ -41,9 +45,11 @@ def secrets(text: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Spans of parts that only count beside others.  An opaque key mixes both cases and digits."""
-    opaque = F.filter(matches(text, OPAQUE), lambda m: m["value"].rlike("[a-z]") & m["value"].rlike("[A-Z]")
-                      & m["value"].rlike("[0-9]"))
+    """Spans of parts that only count beside others.  An opaque key mixes both cases and digits
+    in random order and is no part of a link's host or path."""
+    opaque = F.filter(matches(text, OPAQUE), lambda m: ~m["value"].contains("://") & m["value"].rlike("[a-z]")
+                      & m["value"].rlike("[A-Z]") & m["value"].rlike("[0-9]")
+                      & (F.regexp_count(m["value"], F.lit(CHANGE)) * CHARS_PER_CHANGE > F.length(m["value"])))
     found = (matches(text, USER), matches(text, ENDPOINT), opaque)
     return F.concat(*[as_spans(f, len(KINDS) + i, kind) for i, (kind, f) in enumerate(zip(CANDIDATES, found))])
 
