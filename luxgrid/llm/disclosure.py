@@ -30,7 +30,8 @@ WORD = r"(?<!\p{L})\p{L}{3,}(?!\p{L})"
 
 CONTEXT_CHARS = 64      # code points on either side of an identifier in which words count as near
 DOUBT = 0.455           # squared z of a one-sided 75 % bound: few different surroundings say less
-DISCLOSED_SHARE = 0.9   # share of an identifier's information content that a word may not reach
+OPEN_BITS = 0.5         # a word that leaves less than this open about an identifier gives it away
+CHANCE_SHARE = 0.5      # share of an identifier's information content that a word may reveal by chance
 
 
 def _digits(value: Column) -> Column:
@@ -86,8 +87,11 @@ def _words_near(text: Column, spans: Column) -> Column:
 
 
 def _disclosing(docs: DataFrame, found: DataFrame, near: DataFrame) -> DataFrame:
-    """(entity, term): words whose mutual information with an identifier reaches the
-    threshold share of its information content, over the whole corpus.
+    """(entity, term): words whose mutual information with an identifier comes within
+    OPEN_BITS of all its information content, over the whole corpus.
+
+    What a word leaves open depends on its own uses alone, so a rare word does not become
+    suspicious because the corpus grows; one use near an identifier is never enough.
 
     The share of a word's uses that stand near the identifier is estimated from below, by
     the number of different surroundings, so copies of one text are no further evidence."""
@@ -104,7 +108,7 @@ def _disclosing(docs: DataFrame, found: DataFrame, near: DataFrame) -> DataFrame
     share = F.least(F.lit(1.0), F.col("together") / F.col("uses")) * F.col("contexts") / (F.col("contexts") + DOUBT)
     revealed = content + F.log2(share)
     return staged(pairs.join(terms, "term").join(mentions, "entity")
-                  .where((content > 0) & (revealed >= DISCLOSED_SHARE * content)).select("entity", "term"),
+                  .where((content > 0) & (revealed >= F.greatest(content - OPEN_BITS, content * CHANCE_SHARE))).select("entity", "term"),
                   "disclosing-terms")
 
 
