@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import partial
@@ -31,19 +30,15 @@ SEQUENCE_TOKENS = 1024
 SHARD_ROWS = 16384
 ORDER_KEY = 2718281828
 ROUNDS = 6
-CACHED_WORDS = 300_000
+TASK_SHARDS = 32        # shards that one task writes, one after the other, where there are very many
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A record ends with one more 16-bit number, which the line end of Spark's text writer completes.
 RECORD_END = 0x0A00
-RESERVED_SPACE = re.compile(r" (?:\s|$)")
 
 
-class WordIds(dict):
-    """Token ids of words that follow a space, as little-endian 16-bit numbers.
-
-    The split pattern starts a new piece at every space before a visible character, so
-    the ids of such a text are those of its words, one after the other."""
+class TokenIds:
+    """Token ids of texts, as little-endian 16-bit numbers."""
 
     def __init__(self, ranks: bytes):
         import tiktoken
@@ -51,24 +46,14 @@ class WordIds(dict):
         if len(table) >= 1 << 16:
             raise ValueError("records hold 16-bit ids: the vocabulary must leave room for the end mark")
         self.end = len(table)
-        self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table,
-                                        special_tokens={}).encode_ordinary
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = array("H", self.encode(" " + word)).tobytes()
-        return ids
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
 
     def of_text(self, text: str) -> bytes:
-        if RESERVED_SPACE.search(text):
-            return array("H", self.encode(text)).tobytes()
-        first, *rest = text.split(" ")
-        return array("H", self.encode(first)).tobytes() + b"".join(map(self.__getitem__, rest))
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u2").tobytes()
 
 
 def _sequence_batches(batches: Iterator[pa.RecordBatch], ranks: bytes, tokens: int) -> Iterator[pa.RecordBatch]:
-    ids, part, at = WordIds(ranks), TaskContext.get().partitionId(), 0
+    ids, part, at = TokenIds(ranks), TaskContext.get().partitionId(), 0
     end, size = array("H", [ids.end]).tobytes(), 2 * tokens
     rest, first = bytearray(), None
 
@@ -141,13 +126,17 @@ def in_training_order(sequences: DataFrame, key: int = ORDER_KEY, shard_rows: in
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
-    """One folder ``shard=k`` with one file for each range of places below ``path``.
+    """One folder ``shard=k`` with one file for each range of places below ``path``; a task
+    writes a range of shards.
 
     Spark's text writer puts the bytes of a record down as they are, so shards reach any
     store that Spark writes to, and a task that is run again leaves no half file behind."""
     shards = (ordered.agg(F.max("shard")).first()[0] or 0) + 1
+    parallel = int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(shards, max(parallel, -(-shards // TASK_SHARDS)))
     record = F.concat(F.col("tokens"), F.lit(bytes(1))).cast("string")
-    (ordered.select("shard", "slot", record.alias("record")).repartitionById(shards, F.col("shard"))
+    (ordered.select("shard", "slot", record.alias("record"))
+     .repartitionById(tasks, F.floor(F.col("shard").cast("long") * tasks / shards).cast("int"))
      .sortWithinPartitions("shard", "slot").select("shard", "record")
      .write.mode("overwrite").partitionBy("shard").option("lineSep", "\n").text(path))
 
