@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from luxgrid.llm.pieces import PieceCodec
+from luxgrid.llm.staging import staged
+from luxgrid.operators.ranking import prefix_before
 
 WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 256
 HISTORY_TURNS = 8
-SECTION_TURNS = 512     # turn numbers per section; sections of one conversation are formatted apart
+SECTION_TURNS = 512     # turns per section; sections of one conversation are formatted apart
 
 TURN_END = "</turn>\n"
 # A backslash goes before backslashes and into marker strings: "</turn" becomes "<\\/turn".
@@ -133,6 +135,21 @@ def _window_batches(batches: Iterator[pa.RecordBatch], model: bytes, budget: int
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
 
+def _placed(turns: DataFrame) -> DataFrame:
+    """conv_id, turn, role, text and at, the turn's position in its conversation, from 0.
+
+    Positions are added up over ranges of turn numbers, so no task sorts a long conversation."""
+    turn = F.col("turn")
+    rows = turns.select(
+        turns["conv_id"].cast("long"), turns["turn"].cast("long"), F.coalesce(turns["role"].cast("string"), F.lit("")).alias("role"),
+        F.coalesce(turns["text"].cast("string"), F.lit("")).alias("text"), F.lit(1).alias("one"))
+    number = F.coalesce(turn, F.lit(-1 << 63))
+    keyed = rows.withColumns({"conv": F.struct("conv_id"), "far": F.shiftright(number, 18), "near": F.shiftright(number, 9),
+                              "order": F.struct("turn", "role", "text")})
+    return staged(prefix_before(keyed, ["conv"], ["far", "near", "order"], {"at": "one"})
+                  .select("conv_id", "turn", "role", "text", "at"), "turns")
+
+
 def format_conversations(turns: DataFrame, model: bytes, budget: int = WINDOW_TOKENS,
                          history: int = HISTORY_TOKENS) -> DataFrame:
     """Windows of every conversation of ``turns`` (conv_id, turn, role, text): conv_id,
@@ -140,22 +157,21 @@ def format_conversations(turns: DataFrame, model: bytes, budget: int = WINDOW_TO
     window holds) and targets (spans of the answers to learn), in code points.
 
     ``model`` is a SentencePiece model that counts the tokens.  Long conversations are
-    spread over tasks by sections of turn numbers; the system turn and the turns before a
-    section travel with it.  A turn beyond the budget has a window of its own and stays whole.
+    spread over tasks by sections of SECTION_TURNS turns; the system turn and the turns before
+    a section travel with it, whatever gaps the turn numbers have.  A turn beyond the budget has a window of its own and stays whole.
     Null texts and roles count as empty.  Turns of equal number are ordered by role and text,
     turns without a number come first, repeated rows are written each, and rows without a
     conv_id form one conversation.  Other columns are ignored."""
-    rows = turns.select(
-        turns["conv_id"].cast("long"), F.coalesce(F.floor(turns["turn"] / SECTION_TURNS), F.lit(-1)).cast("long").alias("section"),
-        F.lit(2).alias("place"), F.coalesce(turns["role"].cast("string"), F.lit("")).alias("role"),
-        F.coalesce(turns["text"].cast("string"), F.lit("")).alias("text"), turns["turn"].cast("long").alias("turn"))
+    rows = _placed(turns).withColumns({"section": F.floor(F.col("at") / SECTION_TURNS), "place": F.lit(2)})
+    columns = ["conv_id", "section", "place", "role", "text", "turn"]
     later = rows.where("section > 0").select("conv_id", "section").distinct()
-    first = (rows.where("section <= 0 and role = 'system'").groupBy("conv_id")
+    first = (rows.where("section = 0 and role = 'system'").groupBy("conv_id")
              .agg(F.min_by(F.struct("role", "text", "turn"), F.struct("turn", "role", "text")).alias("s")))
     systems = (later.join(first, later["conv_id"].eqNullSafe(first["conv_id"]))
                .select(later["conv_id"], "section", F.lit(0).alias("place"), "s.role", "s.text", "s.turn"))
-    carried = (rows.where((F.col("section") >= 0) & (F.pmod("turn", F.lit(SECTION_TURNS)) >= SECTION_TURNS - HISTORY_TURNS))
+    carried = (rows.where(F.col("at") % SECTION_TURNS >= SECTION_TURNS - HISTORY_TURNS)
                .withColumns({"section": F.col("section") + 1, "place": F.lit(1)}))
+    rows, carried = rows.select(columns), carried.select(columns)
     return (rows.union(carried).union(systems).repartition("conv_id", "section")
             .sortWithinPartitions("conv_id", "section", "place", "turn", "role", "text")
             .select("conv_id", "section", "place", "role", "text")

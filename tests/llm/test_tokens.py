@@ -83,6 +83,16 @@ def test_chat_windows(spark):
     assert chat.window_digests(chat.format_conversations(spark.createDataFrame([], TURNS), read_model())).count() == 0
 
 
+@pytest.mark.parametrize("step", [1, 1000, 10 ** 9])
+def test_history_does_not_depend_on_turn_numbers(spark, step):
+    rows = [(c, t * step, ("user", "assistant")[t % 2], f"turn {t}", 1, "p") for c in (1, None) for t in range(1100)]
+    windows = chat.format_conversations(spark.createDataFrame(rows, TURNS), read_model(), 300, 40)
+    found = windows.where("conv_id = 1").orderBy("section", "window").collect()
+    assert len(found) < 110 and all(w.fresh_at > 0 for w in found[1:])
+    assert [said for w in found for _, said in chat.read_turns(w.text, w.fresh_at)] == [f"turn {t}" for t in range(1100)]
+    assert windows.where("conv_id is null").count() == len(found)
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 1000, 4097])
 def test_permutation(size):
     places = training_order.permuted(np.arange(size), size, 77)
@@ -102,7 +112,7 @@ def test_shards_hold_every_text_in_training_order(docs, texts):
     records = np.concatenate(shards)
     assert len(records) == len(placed)
     order = training_order.permuted(np.arange(len(placed)), len(placed), training_order.ORDER_KEY)
-    ids = training_order.WordIds(ranks)
+    ids = training_order.TokenIds(ranks)
     stream = b"".join(ids.of_text(t or "") + np.uint16(ids.end).tobytes() for t in texts)
     joined = records[order].astype("<u2").tobytes()
     assert joined[:len(stream)] == stream and set(np.frombuffer(joined[len(stream):], "<u2")) <= {ids.end}
