@@ -41,7 +41,8 @@ def usable(cells: DataFrame, value: str, weight: str | None, min_weight: float |
     return cells.where(cond)
 
 
-def _finish(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+def gini_of_sums(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """keys, gini, n_cells, population and weighted from the ordered sums of each group."""
     num = F.lit(2.0) * F.col("cross") + F.col("q")
     ratio = F.try_divide(num, F.col("sum_mw") * F.col("total_weight"))
     gini = (F.when((F.col("n_cells") > 0) & (F.col("sum_mw") != 0) & is_finite(ratio), ratio - F.lit(1.0))
@@ -63,7 +64,7 @@ def gini(cells: DataFrame, keys: Sequence[str], value: str, weight: str | None =
             .withColumn("_q", F.col("_m") * F.col("_m") * F.col("_w")))
     stats = prefix_weighted_sums(rows, keys, ["_b", "_w"], "_m", {"cross": "_mw"},
                                  {"sum_mw": "_mw", "q": "_q", "n_cells": "_n"})
-    return _finish(stats, keys)
+    return gini_of_sums(stats, keys)
 
 
 def approx_gini(cells: DataFrame, keys: Sequence[str], value: str, weight: str | None = None,
@@ -159,3 +160,19 @@ def weighted_quantiles(cells: DataFrame, keys: Sequence[str], value: str, weight
     spans = ranked.where(lo_c <= hi_c).select(
         *keys, "_w", F.explode(F.sequence(lo_c.cast("int"), hi_c.cast("int"))).alias("q"))
     return spans.groupBy(*keys, "q").agg(F.min("_w").alias(value))
+
+
+def means_of_parts(cells: DataFrame, keys: Sequence[str], value: str, weight: str, parts: int = 10,
+                   min_weight: float | None = 1.0) -> DataFrame:
+    """``keys``, part (1..parts) and mean: each group's weight, lined up by value, is cut into
+    equal parts, and a cell on a cut is split there.  Groups without usable weight are absent."""
+    keys = list(keys)
+    ties = weight_ties(cells, keys, value, weight, min_weight)
+    ranked = prefix_before(ties, keys, ["_b", "_w"], {"_cm": "_m"}, {"_tot_m": "_m"}).where(F.col("_tot_m") > 0)
+    size = F.col("_tot_m") / F.lit(float(parts))
+    begin, end = F.col("_cm") / size, (F.col("_cm") + F.col("_m")) / size      # in parts from the lower end
+    last = F.lit(parts - 1)
+    split = ranked.select(*keys, "_w", begin.alias("_begin"), end.alias("_end"), F.explode(F.sequence(
+        F.least(F.floor(begin).cast("int"), last), F.least(F.floor(end).cast("int"), last))).alias("_part"))
+    inside = F.greatest(F.lit(0.0), F.least("_end", F.col("_part") + 1) - F.greatest("_begin", F.col("_part").cast("double")))
+    return split.groupBy(*keys, (F.col("_part") + 1).alias("part")).agg(F.sum(inside * F.col("_w")).alias("mean"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luxgrid.functions.orderkey import order_bucket
+from luxgrid.operators.bootstrap import gini_interval
 from luxgrid.operators.gini import approx_gini, fill_groups, gini, lorenz_points
 from luxgrid.operators.grid import TILE_KEY, explode_cells
 from luxgrid.operators.sequence import neighbour_sums
@@ -81,6 +82,17 @@ def gini_by_zone_year(spark: SparkSession, base: str, crush_at: float = DEFAULT_
     return fill_groups(groups, stats, ["code", "year"], {"gini": 0.0, "n_cells": 0})
 
 
+def gini_by_zone_bootstrap(spark: SparkSession, base: str, crush_at: float = DEFAULT_CRUSH,
+                           top_code_at: float = DEFAULT_TOP_CODE) -> DataFrame:
+    """Gini per (zone, year) with low and high, between which 95 % of the values lie that
+    resampling the zone's cells gives: a change within them may be noise."""
+    cells = _yearly_zoned_cells(spark, base, crush_at, top_code_at)
+    interval = gini_interval(cells, ["code", "year"], [*TILE_KEY, "px"], "wealth", "pop")
+    zones = gini_by_zone_year(spark, base, crush_at, top_code_at)
+    return zones.join(interval, ["code", "year"], "left").select(
+        "code", "year", "n_cells", "gini", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("low", "high")])
+
+
 def gini_change_by_zone(spark: SparkSession, base: str) -> DataFrame:
     """Change of each zone's Gini from 2012 to 2013."""
     by_year = gini_by_zone_year(spark, base)
