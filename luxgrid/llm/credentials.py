@@ -26,7 +26,7 @@ CANDIDATES = ("user", "endpoint", "opaque")
 USER = r"""(?i:user|username|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@+-]+"""
 ENDPOINT = r"""(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\x00-\x20"'<>]+"""
 # A link's host and path are matched as one piece, so that no part of them is taken for a key.
-OPAQUE = r"""[a-z]{2,}://[^\x00-\x20"'<>?#]+|(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}"""
+OPAQUE = r"""(?<![a-z])[a-z]{2,}+://[^\x00-\x20"'<>?#]+|(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}"""
 # Random keys change between digits, small and capital letters all the time, names made of words seldom.
 CHANGE = r"[a-z](?=[A-Z0-9])|[0-9](?=[A-Za-z])|[A-Z](?=[0-9])"
 CHARS_PER_CHANGE = 5
