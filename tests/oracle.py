@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["grids", "light_tiles", "pop_tiles", "zone_cells", "zone_shapes", "stack_chunks"]
+TABLES = ["grids", "light_tiles", "pop_tiles", "zone_cells", "zone_shapes", "stack_chunks", "light_archive", "pop_archive"]
 
 
 def data_dir(scale: str) -> str:
