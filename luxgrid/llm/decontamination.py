@@ -23,7 +23,9 @@ WINDOW = 8
 PASSAGE_WORDS = 13      # template words in a row that make a copy; shorter questions count when whole
 MIN_PLAIN = 4           # words in a window that are no placeholders
 BROADCAST_WINDOWS = 1_000_000   # a larger benchmark is joined by a shuffle
-SLOTS = 1 << 22         # bytes of the table that tells which hashes the benchmark may have
+# The table that tells which hashes the benchmark may have stands in the query's plan, of which
+# Spark's driver keeps printed copies: its bytes are few, and each holds BITS slots as one ASCII character.
+SLOT_BYTES, BITS = 1 << 19, 7
 COMMON_SHARE = 1 / 1000     # an item shorter than a window in more documents than this is a common phrase
 
 # Placeholders are single characters of the private use area, in which no text has words.
@@ -84,15 +86,18 @@ def _hash(words: Column, kinds: Column, hashes: Column) -> Column:
     return F.when(_dense(kinds), F.xxhash64(words)).otherwise(F.xxhash64(hashes))
 
 
-def _slot(hashed: Column) -> Column:
-    return F.pmod(hashed, F.lit(SLOTS)).cast("int")
+def _slot(hashed: Column) -> tuple[Column, Column]:
+    """The byte and the bit in it that stand for a hash."""
+    return F.pmod(hashed, F.lit(SLOT_BYTES)).cast("int"), F.pmod(F.shiftrightunsigned(hashed, 32), F.lit(BITS)).cast("int")
 
 
 def hash_slots(windows: DataFrame) -> bytes:
-    """One byte for each slot, 1 where a window's hash falls; its length is fixed."""
-    slots = bytearray(SLOTS)
-    for slot in windows.select(_slot(F.col("hash")).alias("slot")).distinct().toArrow().column(0).to_pylist():
-        slots[slot] = 1
+    """A table of fixed length with a bit set wherever a window's hash falls."""
+    byte, bit = _slot(F.col("hash"))
+    used = windows.groupBy(byte.alias("byte")).agg(F.bit_or(F.shiftleft(F.lit(1), bit)).alias("bits")).toArrow()
+    slots = bytearray(SLOT_BYTES)
+    for at, bits in zip(used["byte"].to_pylist(), used["bits"].to_pylist()):
+        slots[at] = bits
     return bytes(slots)
 
 
@@ -100,7 +105,8 @@ def template_windows(texts: DataFrame, keep: list[str], sizes: list[int], slots:
     """The columns ``keep``, at, hash and words of the windows of each of ``sizes`` template
     words whose hash falls into one of ``slots``.  All others go before they become rows."""
     def listed(window: Column) -> Column:
-        return F.substring(F.lit(slots), _slot(window["hash"]) + 1, F.lit(1)) == F.lit(b"\x01")
+        byte, bit = _slot(window["hash"])
+        return F.getbit(F.ascii(F.substring(F.lit(slots), byte + 1, F.lit(1))), bit) == 1
 
     def windows(parts: Column, size: int) -> Column:
         def window(i: Column, dense: bool) -> Column:
