@@ -94,7 +94,7 @@ def _slot(hashed: Column) -> tuple[Column, Column]:
 def hash_slots(windows: DataFrame) -> bytes:
     """A table of fixed length with a bit set wherever a window's hash falls."""
     byte, bit = _slot(F.col("hash"))
-    used = windows.groupBy(byte.alias("byte")).agg(F.bit_or(F.shiftleft(F.lit(1), bit)).alias("bits")).toArrow()
+    used = windows.groupBy(byte.alias("byte")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), bit)).alias("bits")).toArrow()
     slots = bytearray(SLOT_BYTES)
     for at, bits in zip(used["byte"].to_pylist(), used["bits"].to_pylist()):
         slots[at] = bits
