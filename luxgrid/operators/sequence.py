@@ -1,8 +1,7 @@
 """Ordered-sequence helpers: running sums, neighbour sums and rotate-and-pair, without a whole-group sort.
 
-A position inside a group comes from :func:`luxgrid.operators.ranking.prefix_before`
-(bounded partitions); neighbours are then found by an equi-join on
-(group, position), which spreads a large group over many tasks.
+Neighbours are paired level by level of the order, in bounded partitions, so a large group
+is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -30,14 +29,13 @@ def rotate_left_apply(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     The element after the last one is the first (rotation).  ``fn`` defaults to
     the difference x - y.
     """
-    keys = list(keys)
     fn = fn or (lambda a, b: a - b)
-    ones = rows.select(*keys, *order, x, y, F.lit(1).cast("bigint").alias("_one"))
-    ranked = prefix_before(ones, keys, order, {"_pos": "_one"}, {"_n": "_one"})
-    nexts = ranked.select(*keys, ((F.col("_pos") - F.lit(1) + F.col("_n")) % F.col("_n")).alias("_pos"),
-                          F.col(x).alias("_x_next"))
-    paired = ranked.join(nexts, [*keys, "_pos"], "inner")
-    return paired.groupBy(*keys).agg(F.sum(fn(F.col("_x_next"), F.col(y))).alias("result"))
+
+    def term(row: Column, following: Column) -> Column:
+        return fn(following[x], row[y])
+
+    ends = _paired(rows, keys, order, [x, y], {"_sum": term})
+    return ends.select(*keys, (F.col("_sum") + term(F.col("_last"), F.col("_first"))).alias("result"))
 
 
 def neighbour_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
@@ -49,6 +47,12 @@ def neighbour_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], v
     Rows are paired within the finest level; every level hands on only its first and last
     row, which are paired one level up, so no row is ever looked up by its position.
     """
+    return _paired(rows, keys, order, values, terms).select(*keys, "n_rows", *terms)
+
+
+def _paired(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+            terms: Mapping[str, Callable[[Column, Column], Column]]) -> DataFrame:
+    """The sums of :func:`neighbour_sums` with the ``_first`` and ``_last`` row of each group."""
     keys, order = list(keys), list(order)
     row = F.struct(*values)
     level = rows.select(*keys, *order, row.alias("_first"), row.alias("_last"), F.lit(1).cast("bigint").alias("n_rows"),
@@ -61,4 +65,4 @@ def neighbour_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], v
             F.min_by("_first", at).alias("_first"), F.max_by("_last", at).alias("_last"), F.sum("n_rows").alias("n_rows"),
             *[(F.sum(out) + F.coalesce(F.sum(F.when(F.col("_next").isNotNull(), fn(F.col("_last"), F.col("_next")))), F.lit(0.0))).alias(out)
               for out, fn in terms.items()])
-    return level.select(*keys, "n_rows", *terms)
+    return level

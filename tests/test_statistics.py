@@ -180,6 +180,7 @@ def test_cumsum_and_rotation(spark):
     assert got == [float(i * (i + 1) // 2) for i in range(1, 21)]
     pairs = spark.createDataFrame([(1, i, float(i), float(i + 1)) for i in range(1, 6)], "g int, i int, a double, b double")
     assert rotate_left_apply(pairs, ["g"], ["i"], "a", "b").first().result == pytest.approx(-5.0)
+    assert "Join" not in rotate_left_apply(pairs, ["g"], ["i"], "a", "b")._jdf.queryExecution().executedPlan().toString()
 
 
 def test_lorenz_and_quantiles(spark):
