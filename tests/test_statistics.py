@@ -217,3 +217,9 @@ def test_zone_results_do_not_depend_on_partition_count(spark, small):
                 assert a[k] is None and b[k] is None
             else:
                 assert math.isclose(a[k], b[k], rel_tol=1e-12, abs_tol=1e-14)
+
+
+def test_growth_moves_its_pairs_twice(spark):
+    pairs = spark.range(100).selectExpr("id % 3 AS g", "id + 1D AS a", "id + 2D AS b")
+    plan = growth(pairs, ["g"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3     # the last one holds a row per bucket
