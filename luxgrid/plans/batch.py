@@ -14,7 +14,7 @@ from luxgrid.operators.growth import growth
 from luxgrid.operators.wealth import DEFAULT_CRUSH, DEFAULT_TOP_CODE
 from luxgrid.operators.zones import TilingError, zone_tiles
 from luxgrid.plans.common import spread
-from luxgrid.plans.shapes import shape_zone_cells, tile_codes
+from luxgrid.plans.shapes import shape_zone_tiles
 from luxgrid.session import job_path, require_scratch_path
 from luxgrid.sources.deliveries import clean_layer_cells, is_complete
 from luxgrid.sources.shapes import quarantined_shapes
@@ -88,7 +88,7 @@ def run_tiles(spark: SparkSession, base: str, runs: list[Run], partitions: int |
         regions.append(zone_tiles(read_table(spark, base, "zone_cells")).withColumn("regions", F.lit("zones")))
     if any(run.regions == "shapes" for run in runs):
         years = sorted({run.light_year for run in runs if run.regions == "shapes"})
-        regions.append(tile_codes(shape_zone_cells(spark, base, years)).withColumn("regions", F.lit("shapes")))
+        regions.append(shape_zone_tiles(spark, base, years).withColumn("regions", F.lit("shapes")))
     codes = regions[0] if len(regions) == 1 else regions[0].unionByName(regions[1])
     return spread(codes.join(light.join(pop, TILE_KEY, "full"), TILE_KEY, "left"), partitions)
 
