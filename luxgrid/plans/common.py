@@ -95,8 +95,9 @@ def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> DataFrame
 
 
 def write_single_csv(df: DataFrame, out: str, header: bool = False) -> None:
-    """One CSV part file (the result has one row per zone, so one task suffices)."""
-    df.coalesce(1).write.mode("overwrite").option("header", str(header).lower()).csv(out)
+    """One CSV part file.  Only the finished rows, one per zone, are gathered in one task; what
+    makes them keeps its own tasks."""
+    df.repartition(1).write.mode("overwrite").option("header", str(header).lower()).csv(out)
 
 
 def csv_result(spark: SparkSession, df: DataFrame, out: str | None, job: str, base: str,

@@ -6,10 +6,12 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from luxgrid.operators.zones import TilingError
 from luxgrid.plans import audit, batch, growth, inequality, ingest, revisions, shapes, stack
+from luxgrid.plans.common import write_single_csv
 from luxgrid.session import job_path
 from luxgrid.sources.tables import read_table
 
@@ -195,3 +197,11 @@ def test_unchanged_zones_are_not_computed_twice(spark, small):
     twice = {r.code for r in cells.where("state = 'then'").select("code").distinct().collect()}
     revised = {r.code for r in zones.collect()}
     assert twice <= revised and revised < {r.code for r in cells.select("code").distinct().collect()}
+
+
+def test_one_csv_file_leaves_the_work_to_many_tasks(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    write_single_csv(spark.range(0, 8, 1, 8).select("id", task("id").alias("task")), f"{out}/csv")
+    assert len(glob.glob(f"{out}/csv/part-*")) == 1
+    assert spark.read.schema("id long, task long").csv(f"{out}/csv").select("task").distinct().count() == 8
