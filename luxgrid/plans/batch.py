@@ -71,8 +71,9 @@ def tiles_by_year(spark: SparkSession, base: str, layer: str, years: set[int], a
     file = F.struct("loaded_at", "source_file")
     valid = {y: F.max_by("cells", F.when(F.col("year") == y, file)) for y in sorted(years)}
     deliveries = read_deliveries(spark, base, layer, archive)
-    best = deliveries.where(F.col("year").isin(sorted(years)) & is_complete()).groupBy(*TILE_KEY).agg(
-        *[cells.alias(f"{layer}_{y}") for y, cells in valid.items()])
+    complete = deliveries.where(F.col("year").isin(sorted(years)) & is_complete())
+    best = complete.groupBy(*TILE_KEY).agg(*[cells.alias(f"{layer}_{y}") for y, cells in valid.items()]) if valid else \
+        complete.select(*TILE_KEY).distinct()
     return best.select(*TILE_KEY, *[clean_layer_cells(F.col(f"{layer}_{y}"), layer).alias(f"{layer}_{y}") for y in valid])
 
 

@@ -205,3 +205,10 @@ def test_one_csv_file_leaves_the_work_to_many_tasks(spark):
     write_single_csv(spark.range(0, 8, 1, 8).select("id", task("id").alias("task")), f"{out}/csv")
     assert len(glob.glob(f"{out}/csv/part-*")) == 1
     assert spark.read.schema("id long, task long").csv(f"{out}/csv").select("task").distinct().count() == 8
+
+
+def test_year_pairs_move_each_layer_once(spark, small):
+    pairs = growth.year_pair_tiles(spark, small, [(2011, 2012), (2012, 2013)], 2013)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3      # zones, light and population
+    assert {(r.year_a, r.year_b) for r in pairs.select("year_a", "year_b").distinct().collect()} == {(2011, 2012), (2012, 2013)}
