@@ -223,3 +223,12 @@ def test_growth_moves_its_pairs_twice(spark):
     pairs = spark.range(100).selectExpr("id % 3 AS g", "id + 1D AS a", "id + 2D AS b")
     plan = growth(pairs, ["g"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 3     # the last one holds a row per bucket
+
+
+@pytest.mark.parametrize("measure", [lambda cells: gini(cells, ["g"], "a", "b"), lambda cells: growth(cells, ["g"])],
+                         ids=["gini", "growth"])
+def test_cells_move_without_their_bucket(spark, measure):
+    cells = spark.range(100).selectExpr("id % 3 as g", "double(id % 7 + 1) as a", "double(id % 5 + 1) as b")
+    plan = measure(cells)._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moves) == 3 and sum("log2" in line.lower() for line in moves) == 1
