@@ -74,16 +74,16 @@ def zone_cells_ingest(spark: SparkSession, base: str, out: str | None = None,
     Fails when a tile does not hold exactly the px values 0..n*n-1 once each.
     The table is written partitioned by tile_row.
     """
-    cells = read_table(spark, base, "zone_cells").dropDuplicates()
-    per_tile = cells.groupBy(*TILE_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("px").alias("n_px"),
-        F.min("px").alias("lo"), F.max("px").alias("hi"))
+    found = F.collect_set(F.struct("px", "code"))       # repeated rows collapse within their tile
+    tiles = read_table(spark, base, "zone_cells").groupBy(*TILE_KEY).agg(found.alias("cells"))
+    per_tile = tiles.select(*TILE_KEY, F.size("cells").alias("n_rows"), F.size(F.array_compact(F.array_distinct("cells.px"))).alias("n_px"),
+                            F.array_min("cells.px").alias("lo"), F.array_max("cells.px").alias("hi"))
     bad = per_tile.where((F.col("n_rows") != n * n) | (F.col("n_px") != n * n)
                          | (F.col("lo") != 0) | (F.col("hi") != n * n - 1)).limit(5).collect()
     if bad:
         raise ZoneTileError("incomplete zone tiles: " + ", ".join(
             f"({r.tile_col},{r.tile_row}) rows={r.n_rows} px={r.n_px} range={r.lo}..{r.hi}" for r in bad))
-    clean = with_global_position(cells, n).select(*TILE_KEY, "px", "gcol", "grow", "code")
+    clean = with_global_position(tiles.select(*TILE_KEY, F.inline("cells")), n).select(*TILE_KEY, "px", "gcol", "grow", "code")
     target = out or job_path(spark, "zone_cells", base)
     return write_partitioned(clean, target, ["tile_row"])
 
