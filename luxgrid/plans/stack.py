@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from luxgrid.functions.cellmath import wealth
 from luxgrid.operators.gini import fill_groups, gini
 from luxgrid.operators.grid import TILE_KEY, explode_cells, pack_cells, tile_position
-from luxgrid.operators.rasterize import Bounds, rasterize
+from luxgrid.operators.rasterize import Bounds, latest_masks
 from luxgrid.operators.wealth import DEFAULT_CRUSH, DEFAULT_TOP_CODE
 from luxgrid.operators.zones import is_zone, zone_codes, zone_tiles
 from luxgrid.plans.common import YEAR
@@ -102,11 +102,12 @@ def gini_from_stack_by_shape(spark: SparkSession, base: str) -> DataFrame:
     if e[0] is None:
         return spark.createDataFrame([], "zone_id int, gini double")
     districts = accepted_shapes(spark, base, "district")
-    covered = rasterize(districts.select("feature_seq", "geom"), read_grid(spark, base, COARSE_GRID),
-                        Bounds(e[0], e[1], e[2], e[3]))
-    zones = (covered.join(districts.select("feature_seq", "zone_id"), "feature_seq")
-             .groupBy(F.col("gcol").alias("ccol"), F.col("grow").alias("crow"))
-             .agg(F.max_by("zone_id", "feature_seq").alias("zone_id")))
+    masks = latest_masks(districts.select("feature_seq", "geom"), read_grid(spark, base, COARSE_GRID),
+                         Bounds(e[0], e[1], e[2], e[3]), COARSE_TILE)
+    places = F.filter(F.sequence(F.lit(0), F.lit(COARSE_TILE - 1)), lambda c: F.getbit("mask", c) == 1)
+    zones = (masks.join(districts.select("feature_seq", "zone_id"), "feature_seq")
+             .select("zone_id", "tile_col", (F.col("tile_row") * COARSE_TILE + F.col("row")).alias("crow"), F.explode(places).alias("col"))
+             .select("zone_id", (F.col("tile_col") * COARSE_TILE + F.col("col")).alias("ccol"), "crow"))
     joined = zones.join(cells, ["ccol", "crow"], "inner")
     stats = gini(joined, ["zone_id"], "wealth", "pop").select("zone_id", "gini")
     owners = joined.select("zone_id").distinct()
